@@ -78,7 +78,7 @@ def calendar_columns(date: Column | str) -> dict[str, Column]:
 def first_of_month(text: Column | str) -> Column:
     """First day of a month written ``YYYY-MM`` (NULL when not such text)."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"),
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}\z"),
                   F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
 
 

@@ -256,3 +256,34 @@ def forecast_long(wide: DataFrame, model_names: list[str]) -> DataFrame:
                          "model", "yhat")
             .filter(F.col("yhat").isNotNull())
             .select("request_id", "district_code", "date", "model", "yhat"))
+
+
+def score_rows(rows: DataFrame, scorers: DataFrame, feature_columns: list[str]) -> DataFrame:
+    """Apply every scorer to every row: intercept + sum of weight * feature.
+
+    Scorers are a fixed handful of rows, packed into one array and attached
+    by a broadcast join; the dot product runs over each scorer's own
+    feature list, with features the rows lack counted as 0.
+    """
+    packed = scorer_terms(scorers).agg(F.collect_list(F.struct(
+        "model", "intercept", "terms")).alias("_scorers"))
+    values = {c: F.col(c).cast("double") for c in feature_columns}
+    per = (attach_scalar(rows, packed)
+           .withColumn("_s", F.explode("_scorers")).drop("_scorers"))
+    p = F.aggregate("_s.terms", F.col("_s.intercept"),
+                    lambda a, t: a + t["w"] * _feature_value(t["f"], values))
+    return per.withColumn("model", F.col("_s.model")).withColumn("predicted", p).drop("_s")
+
+
+def score_holdout(causal: DataFrame, scorers: DataFrame, share: float = 0.2,
+                  min_rows: int = 10) -> DataFrame:
+    """Scorers on each district's last ``share`` of causal rows (all under ``min_rows``)."""
+    from panelcast.operators.features import FORECAST_FEATURES, test_share_cut
+    counts = causal.groupBy("district_code").agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.min("position").alias("_first"))
+    test = (causal.join(counts, "district_code")
+            .filter(F.col("position") - F.col("_first") + 1
+                    > test_share_cut(F.col("_n"), share, min_rows)))
+    scored = score_rows(test, scorers, FORECAST_FEATURES)
+    return scored.select("model", "district_code", "position", "date",
+                         F.col("rfh").alias("actual"), "predicted")
