@@ -27,7 +27,12 @@ from panelcast.operators.sequence import (DEFAULT_BLOCK, block_window, drop_halo
                                           number_in_order, with_halo)
 
 KEY = "district_code"
-TIES = [F.col("rfh").asc(), F.col("station_id").asc_nulls_first()]
+
+
+def district_order_ties() -> list[Column]:
+    """Tie breakers after the date in a district's order: value, then gauge."""
+    return [F.col("rfh").asc(), F.col("station_id").asc_nulls_first()]
+
 
 INCLUSIVE_COLUMNS = [
     "district_code", "date", "station_id", "year", "month", "quarter", "is_monsoon",
@@ -65,7 +70,7 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
     """
     month_means = (strict.groupBy(F.month("date").cast("int").alias("month"))
                    .agg(F.avg("rfh").alias("month_avg_rfh")))
-    numbered = number_in_order(_coded(strict), KEY, "date", TIES,
+    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(),
                                name="position", global_name="time_idx")
     blocked = with_halo(numbered, "position", block, WARMUP_ROWS)
     w = block_window(KEY)
@@ -113,9 +118,9 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
             "_prior_n": F.coalesce(F.sum("_date_n").over(by_month), F.lit(0)),
         })
 
-    numbered = number_in_order(_coded(strict), KEY, "date", TIES, name="position",
+    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(), name="position",
                                extra_sums=["rfh"], per_date=prior_month_sums)
-    inside = Window.partitionBy(KEY, "date").orderBy(*TIES).rowsBetween(
+    inside = Window.partitionBy(KEY, "date").orderBy(*district_order_ties()).rowsBetween(
         Window.unboundedPreceding, -1)
     with_month = (numbered
                   .withColumn("_in_s", F.coalesce(F.sum("rfh").over(inside), F.lit(0.0)))

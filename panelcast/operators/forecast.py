@@ -37,6 +37,8 @@ WEIGHT_POWER = 1.5
 STATE_LENGTH = 6
 
 FORECAST_COLUMNS = ["district_code", "model", "step", "date", "yhat"]
+# Exported models in the order wide forecasts and their CSV files list them.
+WIDE_MODEL_ORDER = ("gbt_fast", "forest", "gbt_deep", "ridge_base")
 
 
 def scorer_terms(scorers: DataFrame) -> DataFrame:
@@ -76,6 +78,39 @@ def noise_draws(noise_key: Column, district: Column, model: Column, step: Column
     return u0, normal
 
 
+STATE_FEATURES = ("rfh_lag1", "rfh_lag2", "rfh_roll3", "rfh_roll6", "rfh_diff")
+
+
+def calendar_features(date: Column, month_avg: Column,
+                      origin_year: int = HORIZON_ORIGIN_YEAR) -> dict[str, Column]:
+    """The forecast features that depend only on the month, as doubles."""
+    month = F.month(date)
+    year = F.year(date)
+
+    def in_season(name: str) -> Column:
+        return month.isin(list(SEASON_MONTHS[name])).cast("double")
+
+    return {
+        "year": year.cast("double"), "month": month.cast("double"),
+        "quarter": F.quarter(date).cast("double"),
+        "is_monsoon": in_season("Monsoon"),
+        "sin_month": F.sin(F.lit(2 * math.pi) * month / 12),
+        "cos_month": F.cos(F.lit(2 * math.pi) * month / 12),
+        "month_avg_rfh": F.element_at(month_avg, month),
+        "season_monsoon": in_season("Monsoon"),
+        "season_post_monsoon": in_season("Post-Monsoon"),
+        "season_summer": in_season("Summer"),
+        "season_winter": in_season("Winter"),
+        "time_idx": ((year - origin_year) * 12 + month).cast("double"),
+    }
+
+
+def feature_weight(terms: Column, name: str) -> Column:
+    """Total weight a scorer gives the forecast feature ``name`` (0 if none)."""
+    return F.aggregate(terms, F.lit(0.0),
+                       lambda a, t: a + F.when(t["f"] == name, t["w"]).otherwise(F.lit(0.0)))
+
+
 def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
                        noise: bool = False, origin_year: int = HORIZON_ORIGIN_YEAR,
                        keys: list[str] | None = None) -> DataFrame:
@@ -85,16 +120,21 @@ def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
     first), ``month_avg`` and ``month_weight`` (12 items), ``intercept``,
     ``terms`` (from :func:`scorer_terms`) and, with ``noise``, ``noise_key``,
     ``noise_sd`` and ``var_amp``.  Returns ``keys`` plus step, date, yhat.
+
+    The scorer's weight for every forecast feature is resolved once per row
+    and carried in the fold's initial accumulator (evaluated once), so the
+    per-month work is a fixed set of multiply-adds on the state and the
+    month's calendar features.
     """
     keys = keys or ["district_code", "model"]
-    v0 = F.col("last_values")
+    names = [*STATE_FEATURES, *calendar_features(start, F.col("month_avg"))]
+    weights = F.struct(*[feature_weight(F.col("terms"), f).alias(f) for f in names])
 
     def step(acc: Column, s: Column) -> Column:
         v = acc["v"]
+        w = acc["w"]
         n = F.size(v)
         date = F.add_months(start, s)
-        month = F.month(date)
-        year = F.year(date)
         lag1 = F.element_at(v, -1)
         lag2 = F.when(n > 1, F.element_at(v, -2)).otherwise(F.lit(0.0))
         roll3 = F.when(n >= 3, (F.element_at(v, -3) + F.element_at(v, -2)
@@ -102,38 +142,29 @@ def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
         roll6 = F.when(n >= 6, F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / 6
                        ).otherwise(roll3)
         diff = F.when(n > 1, lag1 - lag2).otherwise(F.lit(0.0))
-        mavg = F.element_at("month_avg", month)
-        mw = F.element_at("month_weight", month)
-        values = {
-            "year": year.cast("double"), "month": month.cast("double"),
-            "quarter": F.quarter(date).cast("double"),
-            "is_monsoon": month.isin(list(SEASON_MONTHS["Monsoon"])).cast("double"),
-            "rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3,
-            "rfh_roll6": roll6, "rfh_diff": diff,
-            "sin_month": F.sin(F.lit(2 * math.pi) * month / 12),
-            "cos_month": F.cos(F.lit(2 * math.pi) * month / 12),
-            "month_avg_rfh": mavg,
-            "season_monsoon": month.isin(list(SEASON_MONTHS["Monsoon"])).cast("double"),
-            "season_post_monsoon": month.isin(list(SEASON_MONTHS["Post-Monsoon"])).cast("double"),
-            "season_summer": month.isin(list(SEASON_MONTHS["Summer"])).cast("double"),
-            "season_winter": month.isin(list(SEASON_MONTHS["Winter"])).cast("double"),
-            "time_idx": ((year - origin_year) * 12 + month).cast("double"),
-        }
-        p = F.aggregate("terms", F.col("intercept"),
-                        lambda a, t: a + t["w"] * _feature_value(t["f"], values))
+        values = {"rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3,
+                  "rfh_roll6": roll6, "rfh_diff": diff,
+                  **calendar_features(date, F.col("month_avg"), origin_year)}
+        p = F.col("intercept")
+        for f in names:
+            p = p + w[f] * values[f]
         if noise:
             u, z = noise_draws(F.col("noise_key"), F.col("district_code"),
                                F.col("model"), s + 1)
-            factor = F.lit(1.0) + (u * 2 - 1) * F.col("var_amp")
-            p = p * factor + z * F.col("noise_sd")
+            p = p * (F.lit(1.0) + (u * 2 - 1) * F.col("var_amp")) + z * F.col("noise_sd")
+        month = F.month(date)
+        mavg = F.element_at("month_avg", month)
+        mw = F.element_at("month_weight", month)
         clim = mavg * F.signum(mw) * F.pow(F.abs(mw), F.lit(WEIGHT_POWER))
         y = F.lit(MODEL_SHARE) * p + F.lit(CLIMATE_SHARE) * clim
         grown = F.concat(v, F.array(y))
-        trimmed = F.when(F.size(grown) > STATE_LENGTH,
-                         F.slice(grown, -STATE_LENGTH, STATE_LENGTH)).otherwise(grown)
-        return F.struct(trimmed.alias("v"), F.concat(acc["out"], F.array(y)).alias("out"))
+        trimmed = F.when(n >= STATE_LENGTH, F.slice(grown, 2, STATE_LENGTH)).otherwise(grown)
+        return F.struct(trimmed.alias("v"), F.concat(acc["out"], F.array(y)).alias("out"),
+                        w.alias("w"))
 
-    init = F.struct(v0.alias("v"), F.array().cast("array<double>").alias("out"))
+    v0 = F.col("last_values")
+    init = F.struct(v0.alias("v"), F.array().cast("array<double>").alias("out"),
+                    weights.alias("w"))
     folded = F.when((months > 0) & (F.size(v0) > 0),
                     F.aggregate(F.sequence(F.lit(0), months - 1), init, step)["out"])
     run = jobs.select(*keys, start.alias("_start"), folded.alias("_out"))

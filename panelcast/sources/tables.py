@@ -75,9 +75,22 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input arrives as many files and row groups and is left alone; a
+    small file with a single row group would otherwise be parsed and merged
+    by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
