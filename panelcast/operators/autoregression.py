@@ -53,7 +53,8 @@ def arima_110(series: DataFrame, horizon: int = 12, min_values: int = 3) -> Data
                     F.array().cast("array<double>").alias("out"))
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)["out"]
     return (fitted.select(KEY, "phi", F.col("last.month").alias("_m"),
-                          F.posexplode(path).alias("_i", "yhat"))
+                          F.posexplode_outer(path).alias("_i", "yhat"))
+            .filter(F.col("_i").isNotNull())
             .select(KEY, (F.col("_i") + 1).cast("int").alias("h"),
                     F.add_months("_m", F.col("_i") + 1).alias("date"), "phi", "yhat"))
 
@@ -128,6 +129,7 @@ def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12,
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)["out"]
     last_month = F.element_at("hist", -1)["month"]
     return (fitted.select(KEY, "ar", "sar", last_month.alias("_m"),
-                          F.posexplode(path).alias("_i", "yhat"))
+                          F.posexplode_outer(path).alias("_i", "yhat"))
+            .filter(F.col("_i").isNotNull())
             .select(KEY, (F.col("_i") + 1).cast("int").alias("h"),
                     F.add_months("_m", F.col("_i") + 1).alias("date"), "ar", "sar", "yhat"))

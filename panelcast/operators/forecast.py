@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import (HORIZON_ORIGIN_YEAR, SEASON_MONTHS,
                                           first_of_month, months_between_inclusive)
 from panelcast.operators.features import normalise_feature
-from panelcast.operators.ordering import attach_scalar
+from panelcast.operators.ordering import with_scalars
 
 HORIZON_START = "2025-01-01"
 HORIZON_END = "2035-12-01"
@@ -167,8 +167,15 @@ def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
                     weights.alias("w"))
     folded = F.when((months > 0) & (F.size(v0) > 0),
                     F.aggregate(F.sequence(F.lit(0), months - 1), init, step)["out"])
-    run = jobs.select(*keys, start.alias("_start"), folded.alias("_out"))
-    return (run.select(*keys, "_start", F.posexplode("_out").alias("_i", "yhat"))
+    # Job rows are few but each runs a whole horizon: spread them over all
+    # cores by key (an explicit count, which adaptive execution keeps).
+    cores = jobs.sparkSession.sparkContext.defaultParallelism
+    run = (jobs.repartition(cores, *keys)
+           .select(*keys, start.alias("_start"), folded.alias("_out")))
+    # The outer form keeps the planner from inferring a filter on the fold's
+    # result and evaluating the fold twice; rows without output are dropped.
+    return (run.select(*keys, "_start", F.posexplode_outer("_out").alias("_i", "yhat"))
+            .filter(F.col("_i").isNotNull())
             .select(*keys, (F.col("_i") + 1).cast("int").alias("step"),
                     F.add_months("_start", F.col("_i")).alias("date"), "yhat"))
 
@@ -195,7 +202,7 @@ def all_district_jobs(state: DataFrame, scorers: DataFrame) -> DataFrame:
     """
     packed = scorer_terms(scorers).agg(F.collect_list(F.struct(
         "model", "intercept", "noise_sd", "var_amp", "terms")).alias("_scorers"))
-    return (attach_scalar(state, packed)
+    return (with_scalars(state, packed)
             .select("district_code", "last_values", "month_avg", "month_weight",
                     F.explode("_scorers").alias("_s"))
             .select("district_code", "last_values", "month_avg", "month_weight",
@@ -233,7 +240,7 @@ def resolve_requests(requests: DataFrame, districts: DataFrame, scorers: DataFra
                      F.col("district_code")))
     matched = reqs.join(names, "_name", "left")
     model_names = scorers.agg(F.collect_set("model").alias("_known_set"))
-    with_models = attach_scalar(matched, model_names)
+    with_models = with_scalars(matched, model_names)
     asked = F.array_distinct(F.coalesce("models", F.array().cast("array<string>")))
     known = F.filter(asked, lambda m: F.array_contains("_known_set", m))
     unknown = F.filter(asked, lambda m: ~F.coalesce(
@@ -299,7 +306,7 @@ def score_rows(rows: DataFrame, scorers: DataFrame, feature_columns: list[str])
     packed = scorer_terms(scorers).agg(F.collect_list(F.struct(
         "model", "intercept", "terms")).alias("_scorers"))
     values = {c: F.col(c).cast("double") for c in feature_columns}
-    per = (attach_scalar(rows, packed)
+    per = (with_scalars(rows, packed)
            .withColumn("_s", F.explode("_scorers")).drop("_scorers"))
     p = F.aggregate("_s.terms", F.col("_s.intercept"),
                     lambda a, t: a + t["w"] * _feature_value(t["f"], values))

@@ -66,9 +66,8 @@ def global_prefix_sum(df: DataFrame, order: Sequence[Column], value: str,
             .drop(_PID, "_offset"))
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row result (a global count, a chosen key) on
-    every row of ``df`` by a broadcast equi-join on a constant key."""
-    key = "_scalar_key"
-    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(right, key).drop(key)
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row result (a global count, a packed list of
+    model parameters) on every row of ``df`` as scalar subqueries: computed
+    once, shipped to every task as a value, with no join."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import (is_tag_row, parse_date, parse_decimal,
                                          parse_integer, trimmed)
-from panelcast.operators.ordering import attach_scalar
+from panelcast.operators.ordering import with_scalars
 
 IDENTITY = ["district_code", "raw_date", "station_id"]
 ARRIVAL_ORDER = ["received_at", "file_id", "line_no"]
@@ -183,7 +183,7 @@ def invalid_value_report(current: DataFrame, first: int = 5) -> DataFrame:
     # ``top`` holds at most ``first`` rows, so numbering it in one task is fine.
     numbered = top.withColumn(
         "position", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return (attach_scalar(numbered, total)
+    return (with_scalars(numbered, total)
             .select("position", "district_code", "raw_date", "station_id", "bad_count"))
 
 

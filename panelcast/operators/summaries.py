@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import ALL_SEASONS, SEASON_MONTHS, season_of_month
-from panelcast.operators.ordering import attach_scalar, global_row_number
+from panelcast.operators.ordering import global_row_number, with_scalars
 
 DEKAD_DAYS = (1, 11, 21)
 
@@ -167,7 +167,7 @@ def district_one_hot(strict: DataFrame) -> DataFrame:
     codes = _coded(strict).select("district_code").distinct()
     numbered = global_row_number(codes, [F.asc("district_code")], "_rn")
     n = codes.agg(F.count(F.lit(1)).cast("int").alias("n_districts"))
-    return (attach_scalar(numbered, n)
+    return (with_scalars(numbered, n)
             .select("district_code", (F.col("_rn") - 1).cast("int").alias("district_index"),
                     "n_districts"))
 

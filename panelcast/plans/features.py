@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from panelcast.operators import features as FT
 from panelcast.operators import summaries as S
 from panelcast.plans.readings import strict
-from panelcast.session import new_output_dir
+from panelcast.session import checkpointed, new_output_dir
 from panelcast.sources import feature_csv
 from panelcast.sources import tables
 
 
+def stored_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict readings stored once for jobs that pass over them several times."""
+    return checkpointed(strict(spark, tables_dir))
+
+
 def inclusive_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FT.inclusive_feature_table(strict(spark, tables_dir))
+    return FT.inclusive_feature_table(stored_strict(spark, tables_dir))
 
 
 def causal_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def best_covered_district(spark: SparkSession, tables_dir: str,
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = FT.inclusive_feature_table(strict(spark, tables_dir), keep_position=True)
+    feats = FT.inclusive_feature_table(stored_strict(spark, tables_dir), keep_position=True)
     return FT.chronological_split(feats).select(
         "district_code", "time_idx", "position", "is_test")
 
@@ -41,7 +46,8 @@ def holdout_features(spark: SparkSession, tables_dir: str, min_rows: int = 100,
     When no district has ``min_rows`` feature rows the job reports it and
     writes nothing.
     """
-    feats = FT.inclusive_feature_table(strict(spark, tables_dir), keep_position=True)
+    feats = checkpointed(FT.inclusive_feature_table(stored_strict(spark, tables_dir),
+                                                    keep_position=True))
     chosen = FT.best_covered_district(feats, min_rows)
     if not chosen.take(1):
         warnings.warn(f"no district has {min_rows} feature rows; no holdout written",

@@ -41,3 +41,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def checkpointed(df):
+    """Store ``df`` in the shared folder and cut its lineage (reliable
+    checkpoint), so several actions on it compute it once and a lost
+    executor re-reads it instead of recomputing the whole plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

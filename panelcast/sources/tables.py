@@ -75,22 +75,31 @@ SCHEMAS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Columns that identify a row of the fact tables; used to spread a scan.
+ROW_KEYS = {
+    "observations": ["file_id", "line_no"],
+    "predictions": ["run_id", "district_code", "date"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A large input arrives as many files and row groups and is left alone; a
     small file with a single row group would otherwise be parsed and merged
-    by one task.
+    by one task.  Hashing on the row key (rather than round-robin) needs no
+    local sort and still lets unused columns be pruned before the shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df, ROW_KEYS[name]) if name in ROW_KEYS else df
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
