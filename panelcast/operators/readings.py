@@ -79,29 +79,28 @@ def current_readings(raw: DataFrame) -> DataFrame:
     return latest.select(*IDENTITY, "kept.*").select(*CURRENT_COLUMNS)
 
 
-def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert freshly typed readings into a current-readings table.
-
-    Both inputs have the current-readings columns plus ``line_no`` on the
-    updates.  The result is what ``current_readings`` gives over the union of
-    all lines seen, whatever the order of merges.
-    """
-    old = current.withColumn("line_no", F.lit(None).cast("int"))
-    both = old.unionByName(updates.select(*CURRENT_COLUMNS, "line_no"))
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    payload = F.struct("date", "rfh", "version", "received_at", "file_id")
-    return (both.groupBy(*IDENTITY)
-            .agg(F.max_by(payload, arrival).alias("kept"))
-            .select(*IDENTITY, "kept.*").select(*CURRENT_COLUMNS))
+STORED_COLUMNS = [*CURRENT_COLUMNS, "line_no"]
 
 
 def current_from_lines(lines: DataFrame) -> DataFrame:
-    """Current readings from already typed lines (with ``line_no``)."""
+    """Latest line per identity from typed lines, keeping ``line_no`` so that
+    later merges can still break ties inside a delivery file."""
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    payload = F.struct("date", "rfh", "version", "received_at", "file_id")
+    payload = F.struct("date", "rfh", "version", "received_at", "file_id", "line_no")
     return (lines.groupBy(*IDENTITY)
             .agg(F.max_by(payload, arrival).alias("kept"))
-            .select(*IDENTITY, "kept.*").select(*CURRENT_COLUMNS))
+            .select(*IDENTITY, "kept.*").select(*STORED_COLUMNS))
+
+
+def merge_current(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert new readings into a stored current-readings table.
+
+    Both sides carry the stored columns (current readings plus ``line_no``).
+    Merging is a max over the arrival key, so it is idempotent (re-merging a
+    delivery changes nothing) and the order of merges never matters.
+    """
+    both = stored.select(*STORED_COLUMNS).unionByName(updates.select(*STORED_COLUMNS))
+    return current_from_lines(both)
 
 
 # --- cleaning policies -------------------------------------------------------

@@ -60,17 +60,22 @@ def ingest_observations(spark: SparkSession, tables_dir: str,
                        f"{out}/typed", f"{out}/quarantine")
 
 
+def upsert_current(raw: DataFrame, table_dir: str) -> DataFrame:
+    """Merge delivered lines into the stored current-readings table at
+    ``table_dir`` (a new committed version) and return the current readings."""
+    spark = raw.sparkSession
+    updates = R.current_from_lines(R.typed_lines(raw))
+    previous = read_latest_version(spark, table_dir)
+    merged = updates if previous is None else R.merge_current(previous, updates)
+    write_version(merged, table_dir)
+    return read_latest_version(spark, table_dir).select(*R.CURRENT_COLUMNS)
+
+
 def current_readings(spark: SparkSession, tables_dir: str,
                      table_dir: str | None = None) -> DataFrame:
     """Merge every delivery into the stored current-readings table."""
     path = table_dir or new_output_dir(spark, "current_readings")
-    merged = R.current_readings(tables.observations(spark, tables_dir))
-    previous = read_latest_version(spark, path)
-    if previous is not None:
-        merged = R.merge_current(previous, merged.withColumn(
-            "line_no", F.lit(None).cast("int")))
-    write_version(merged, path)
-    return read_latest_version(spark, path)
+    return upsert_current(tables.observations(spark, tables_dir), path)
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

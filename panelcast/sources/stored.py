@@ -70,8 +70,10 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    found = versions(spark, path)
+def read_latest_version(spark: SparkSession, path: str,
+                        at_most: int | None = None) -> DataFrame | None:
+    """The newest committed version (no newer than ``at_most`` if given)."""
+    found = [v for v in versions(spark, path) if at_most is None or v <= at_most]
     if not found:
         return None
     return spark.read.parquet(f"{path}/version={found[-1]}")
