@@ -677,3 +677,6 @@ steps AS (
 SELECT district_code, CAST(h AS INTEGER) AS h, CAST(m_last + to_months(h) AS DATE) AS date, phi,
        y AS yhat
 FROM steps WHERE h > 0"""
+
+LOAD_FEATURE_TABLE = HOLDOUT_FEATURES.replace(
+    f"SELECT {_INCLUSIVE_COLS} FROM (", f"SELECT {_INCLUSIVE_COLS}, 0 AS season_winter FROM (")
