@@ -49,3 +49,33 @@ def checkpointed(df):
     executor re-reads it instead of recomputing the whole plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per context).
+
+    Jobs that run Python inside tasks (``mapInPandas``) call this so that a
+    cluster whose executors lack the package can still run them: the package
+    is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_output_dir(spark, "pyfiles")
+    staging = tempfile.mkdtemp(prefix="panelcast-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "panelcast"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    fs_jvm = sc._jvm.org.apache.hadoop.fs
+    dest = fs_jvm.Path(f"{target}/panelcast.zip")
+    dest.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(
+        fs_jvm.Path(archive), dest)
+    sc.addPyFile(dest.toString())
+    _SHIPPED.add(key)

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop file system."""
+    fs, p, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True once a Spark write to ``path`` has committed."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
