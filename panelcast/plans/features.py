@@ -25,7 +25,7 @@ def inclusive_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def causal_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FT.causal_feature_table(strict(spark, tables_dir))
+    return FT.causal_feature_table(stored_strict(spark, tables_dir))
 
 
 def best_covered_district(spark: SparkSession, tables_dir: str,
@@ -65,9 +65,10 @@ def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = strict(spark, tables_dir)
-    return FT.forecast_state(FT.latest_observations(s),
-                             S.month_weights(S.district_climatology(s)))
+    """Forecast state of every district, stored once (one row per district)."""
+    s = stored_strict(spark, tables_dir)
+    return checkpointed(FT.forecast_state(FT.latest_observations(s),
+                                          S.month_weights(S.district_climatology(s))))
 
 
 def forecast_state(spark: SparkSession, tables_dir: str) -> DataFrame:
