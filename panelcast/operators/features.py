@@ -71,7 +71,8 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
     month_means = (strict.groupBy(F.month("date").cast("int").alias("month"))
                    .agg(F.avg("rfh").alias("month_avg_rfh")))
     numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(),
-                               name="position", global_name="time_idx")
+                               name="position", global_name="time_idx",
+                               total_name="district_rows")
     blocked = with_halo(numbered, "position", block, WARMUP_ROWS)
     w = block_window(KEY)
     lag1 = F.lag("rfh", 1).over(w)
@@ -93,12 +94,15 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
                "season_post_monsoon": season_flag("month", "Post-Monsoon"),
                "season_summer": season_flag("month", "Summer"),
            }))
-    cols = INCLUSIVE_COLUMNS + (["position"] if keep_position else [])
-    return out.select(*cols)
+    # With keep_position, each row also carries its place among the district's
+    # kept rows and their number, for splits that need no extra aggregate.
+    kept_rows = F.greatest(F.col("district_rows") - WARMUP_ROWS, F.lit(0))
+    extra = [F.col("position"), kept_rows.alias("district_rows")] if keep_position else []
+    return out.select(*INCLUSIVE_COLUMNS, *extra)
 
 
 def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
-                         origin_year: int = 2025) -> DataFrame:
+                         origin_year: int = 2025, keep_counts: bool = False) -> DataFrame:
     """Features from past values only, with the forecast's definitions.
 
     Past = the up to six rows before a row in district order; the first row
@@ -119,7 +123,8 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
         })
 
     numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(), name="position",
-                               extra_sums=["rfh"], per_date=prior_month_sums)
+                               extra_sums=["rfh"], per_date=prior_month_sums,
+                               total_name="district_rows")
     inside = Window.partitionBy(KEY, "date").orderBy(*district_order_ties()).rowsBetween(
         Window.unboundedPreceding, -1)
     with_month = (numbered
@@ -149,7 +154,9 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
         "season_winter": season_flag("month", "Winter"),
         "time_idx": horizon_index("date", origin_year),
     })
-    return out.select(*CAUSAL_COLUMNS)
+    cols = CAUSAL_COLUMNS + ([(F.col("district_rows") - 1).alias("district_rows")]
+                             if keep_counts else [])
+    return out.select(*cols)
 
 
 def test_share_cut(n: Column, share: float = 0.2, min_rows: int = 10) -> Column:
@@ -157,22 +164,32 @@ def test_share_cut(n: Column, share: float = 0.2, min_rows: int = 10) -> Column:
     return F.when(n < min_rows, F.lit(0)).otherwise(n - F.ceil(F.lit(share) * n))
 
 
-def chronological_split(features: DataFrame, order: str = "time_idx",
-                        share: float = 0.2, min_rows: int = 10) -> DataFrame:
+FIRST_INCLUSIVE_POSITION = WARMUP_ROWS + 1
+FIRST_CAUSAL_POSITION = 2
+
+
+def chronological_split(features: DataFrame, share: float = 0.2, min_rows: int = 10,
+                        first_position: int | None = None) -> DataFrame:
     """Number each district's rows in ``order`` and flag the latest share as test.
 
     ``features`` must carry ``position`` (1.. in district order, as produced
-    by the feature builders); the row count per district is a map-side
-    aggregate joined back on the district.
+    by the feature builders).  When it carries ``district_rows`` (the
+    builders' ``keep_position``/``keep_counts``) and ``first_position`` says
+    where each district's kept rows start, no aggregate is needed; otherwise
+    the count per district is a map-side aggregate joined back.
     """
-    counts = features.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.min("position").alias("_first"))
+    if first_position is not None and "district_rows" in features.columns:
+        split = features.withColumns({
+            "_n": F.col("district_rows"), "_first": F.lit(first_position).cast("long")})
+    else:
+        counts = features.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.min("position").alias("_first"))
+        split = features.join(counts, KEY)
     pos = (F.col("position") - F.col("_first") + 1).cast("long")
-    return (features.join(counts, KEY)
-            .withColumn("position", pos)
+    return (split.withColumn("position", pos)
             .withColumn("is_test", F.col("position") > test_share_cut(
                 F.col("_n"), share, min_rows))
-            .drop("_n", "_first"))
+            .drop("_n", "_first", "district_rows"))
 
 
 def best_covered_district(features: DataFrame, min_rows: int = 100) -> DataFrame:
@@ -187,7 +204,8 @@ def holdout_rows(features: DataFrame, chosen: DataFrame, share: float = 0.2,
                  min_rows: int = 10) -> DataFrame:
     """The latest ``share`` of the chosen district's rows (all under ``min_rows``)."""
     picked = features.join(F.broadcast(chosen.select(KEY)), KEY, "left_semi")
-    split = chronological_split(picked, share=share, min_rows=min_rows)
+    split = chronological_split(picked, share=share, min_rows=min_rows,
+                                first_position=FIRST_INCLUSIVE_POSITION)
     return split.filter("is_test").drop("is_test")
 
 

@@ -315,13 +315,15 @@ def score_rows(rows: DataFrame, scorers: DataFrame, feature_columns: list[str])
 
 def score_holdout(causal: DataFrame, scorers: DataFrame, share: float = 0.2,
                   min_rows: int = 10) -> DataFrame:
-    """Scorers on each district's last ``share`` of causal rows (all under ``min_rows``)."""
-    from panelcast.operators.features import FORECAST_FEATURES, test_share_cut
-    counts = causal.groupBy("district_code").agg(F.count(F.lit(1)).alias("_n"),
-                                                 F.min("position").alias("_first"))
-    test = (causal.join(counts, "district_code")
-            .filter(F.col("position") - F.col("_first") + 1
-                    > test_share_cut(F.col("_n"), share, min_rows)))
+    """Scorers on each district's last ``share`` of causal rows (all under ``min_rows``).
+
+    ``causal`` should come from ``causal_feature_table(..., keep_counts=True)``
+    so the split needs no extra aggregate; positions are renumbered from 1."""
+    from panelcast.operators.features import (FIRST_CAUSAL_POSITION, FORECAST_FEATURES,
+                                              chronological_split)
+    test = (chronological_split(causal, share, min_rows, first_position=FIRST_CAUSAL_POSITION)
+            .filter("is_test"))
     scored = score_rows(test, scorers, FORECAST_FEATURES)
-    return scored.select("model", "district_code", "position", "date",
-                         F.col("rfh").alias("actual"), "predicted")
+    return scored.select("model", "district_code",
+                         (F.col("position") + FIRST_CAUSAL_POSITION - 1).alias("position"),
+                         "date", F.col("rfh").alias("actual"), "predicted")

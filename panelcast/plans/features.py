@@ -35,7 +35,7 @@ def best_covered_district(spark: SparkSession, tables_dir: str,
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = FT.inclusive_feature_table(stored_strict(spark, tables_dir), keep_position=True)
-    return FT.chronological_split(feats).select(
+    return FT.chronological_split(feats, first_position=FT.FIRST_INCLUSIVE_POSITION).select(
         "district_code", "time_idx", "position", "is_test")
 
 
