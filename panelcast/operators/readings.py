@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.parsing import (is_tag_row, parse_date, parse_decimal,
                                          parse_integer, trimmed)
 from panelcast.operators.ordering import with_scalars
+from panelcast.session import checkpointed
 
 IDENTITY = ["district_code", "raw_date", "station_id"]
 ARRIVAL_ORDER = ["received_at", "file_id", "line_no"]
@@ -188,8 +189,9 @@ def invalid_value_report(current: DataFrame, first: int = 5) -> DataFrame:
 
 def unmatched_codes(current: DataFrame, districts: DataFrame) -> DataFrame:
     """Codes with readings but no boundary, and boundaries without readings."""
-    per_code = (current.filter(F.col("district_code").isNotNull())
-                .groupBy("district_code").agg(F.count(F.lit(1)).alias("readings")))
+    # One row per code, used on both sides: stored once.
+    per_code = checkpointed(current.filter(F.col("district_code").isNotNull())
+                            .groupBy("district_code").agg(F.count(F.lit(1)).alias("readings")))
     codes = districts.select("district_code")
     no_boundary = (per_code.join(codes, "district_code", "left_anti")
                    .select("district_code", F.lit("no_boundary").alias("side"), "readings"))

@@ -166,7 +166,8 @@ def district_one_hot(strict: DataFrame) -> DataFrame:
     """Alphabetical district index (binary order) and the number of districts."""
     codes = _coded(strict).select("district_code").distinct()
     numbered = global_row_number(codes, [F.asc("district_code")], "_rn")
-    n = codes.agg(F.count(F.lit(1)).cast("int").alias("n_districts"))
+    # The numbering reads a stored copy, so the count comes from it too.
+    n = numbered.agg(F.max("_rn").cast("int").alias("n_districts"))
     return (with_scalars(numbered, n)
             .select("district_code", (F.col("_rn") - 1).cast("int").alias("district_index"),
                     "n_districts"))
