@@ -680,3 +680,9 @@ FROM steps WHERE h > 0"""
 
 LOAD_FEATURE_TABLE = HOLDOUT_FEATURES.replace(
     f"SELECT {_INCLUSIVE_COLS} FROM (", f"SELECT {_INCLUSIVE_COLS}, 0 AS season_winter FROM (")
+
+DEFAULT_DISTRICT = DISTRICT_NAME_LIST.replace(
+    "SELECT CAST(row_number() OVER (ORDER BY district_name) AS INTEGER) AS position, district_name",
+    "SELECT district_name FROM (SELECT CAST(row_number() OVER (ORDER BY district_name) AS INTEGER)"
+    " AS position, district_name") + """)
+ORDER BY district_name = 'Dhaka' DESC, position LIMIT 1"""
