@@ -81,3 +81,40 @@ def test_request_csvs_follow_request_order(spark, scratch):
                        f"{scratch}/out")
     assert glob.glob(f"{scratch}/out/request_id=1/district_code=A/*.csv") == files
     assert FC.WIDE_MODEL_ORDER[0] == "gbt_fast"
+
+
+def test_feed_csv_reads_lines_in_file_order(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/feed")
+    # Made-up delivery with a tag row and a bad value.
+    with open(f"{scratch}/feed/delivery.csv", "w") as fh:
+        fh.write("date,adm2_pcode,adm2_en,n_pixels,rfh,rfh_avg,version,station_id\n")
+        fh.write("#date,#adm2+code,#adm2+name,#meta+pixels,#climate+rainfall,#avg,#v,#s\n")
+        fh.write("2020-01-01,A,,10,1.5,2.0,final,\n")
+        fh.write("2020-01-11,A,,10,n/a,2.0,final,\n")
+    from panelcast.operators import readings as R
+    from panelcast.sources.feed_csv import read_feed_csv
+    lines = read_feed_csv(spark, f"{scratch}/feed")
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+    current = {r["raw_date"]: r["rfh"] for r in R.current_readings(lines).collect()}
+    assert current == {"2020-01-01": 1.5, "2020-01-11": None}
+
+
+def test_boundaries_from_geojson(spark, scratch):
+    import json
+    import os
+    os.makedirs(f"{scratch}/geo")
+    poly = {"type": "Feature", "properties": {"district_code": "A", "district_name": "a"},
+            "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}}
+    multi = {"type": "Feature", "properties": {"district_code": "B", "district_name": "b"},
+             "geometry": {"type": "MultiPolygon",
+                          "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]],
+                                          [[[2, 2], [3, 2], [3, 3], [2, 2]]]]}}
+    with open(f"{scratch}/geo/lines.geojson", "w") as fh:
+        fh.write(json.dumps(poly) + "\n")
+        fh.write(json.dumps({"type": "FeatureCollection", "features": [multi]}) + "\n")
+    from panelcast.sources.feed_csv import read_boundaries_geojson
+    got = {r["district_code"]: r["geometry"] for r in
+           read_boundaries_geojson(spark, f"{scratch}/geo").collect()}
+    assert got["A"] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
+    assert len(got["B"]) == 2
