@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the input tables
+"""DuckDB SQL stating what each job returns, over the input tables
 registered as views under their own names.
 
 Each constant states what one job returns, independently of how the Spark

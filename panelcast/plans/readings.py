@@ -158,8 +158,12 @@ def district_name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.district_name_list(strict(spark, tables_dir), tables.districts(spark, tables_dir))
 
 
+# District name offered first when it is on the list (the capital's district).
+PREFERRED_DISTRICT = "Dhaka"
+
+
 def default_district(spark: SparkSession, tables_dir: str,
-                     preferred: str = "Dhaka") -> DataFrame:
+                     preferred: str = PREFERRED_DISTRICT) -> DataFrame:
     return S.default_district(district_name_list(spark, tables_dir), preferred)
 
 

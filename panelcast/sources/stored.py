@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -93,7 +92,3 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
         version = (found[-1] + 1) if found else 1
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
-
-
-def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
