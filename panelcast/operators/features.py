@@ -113,8 +113,7 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
     """
     by_month = Window.partitionBy(KEY, F.month("date")).orderBy("date").rowsBetween(
         Window.unboundedPreceding, -1)
-
-    def prior_month_sums(dates: DataFrame) -> DataFrame:
+    def prior_sums(dates: DataFrame) -> DataFrame:
         # One row per (district, date): running sums of earlier dates of the
         # same calendar month.
         return dates.withColumns({
@@ -122,23 +121,32 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
             "_prior_n": F.coalesce(F.sum("_date_n").over(by_month), F.lit(0)),
         })
 
-    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(), name="position",
-                               extra_sums=["rfh"], per_date=prior_month_sums,
+    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(),
+                               name="position", extra_sums=["rfh"], per_date=prior_sums,
                                total_name="district_rows")
-    inside = Window.partitionBy(KEY, "date").orderBy(*district_order_ties()).rowsBetween(
+    blocked = with_halo(numbered, "position", block, 6)
+    # Sum of the same date's earlier rows: the date's rows in earlier blocks
+    # (one row per date and block) plus its earlier rows in this block.
+    date_blocks = (blocked.filter(~F.col("_halo")).groupBy(KEY, "date", "_block")
+                   .agg(F.sum("rfh").alias("_db_s")))
+    earlier_blocks = Window.partitionBy(KEY, "date").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    with_month = (numbered
-                  .withColumn("_in_s", F.coalesce(F.sum("rfh").over(inside), F.lit(0.0)))
-                  .withColumn("_in_n", F.col("_within") - 1))
-    blocked = with_halo(with_month, "position", block, 6)
+    date_blocks = date_blocks.select(KEY, "date", "_block", F.coalesce(
+        F.sum("_db_s").over(earlier_blocks), F.lit(0.0)).alias("_db_offset"))
+    blocked = blocked.join(date_blocks, [KEY, "date", "_block"], "left")
     w = block_window(KEY)
+    same_date = Window.partitionBy(KEY, "_block", "date").orderBy("position").rowsBetween(
+        Window.unboundedPreceding, -1)
+    earlier_same_date = F.coalesce("_db_offset", F.lit(0.0)) + F.coalesce(F.sum(
+        F.when(~F.col("_halo"), F.col("rfh"))).over(same_date), F.lit(0.0))
     past = F.col("position") - 1
     lag1 = F.lag("rfh", 1).over(w)
     lag2 = F.when(past >= 2, F.lag("rfh", 2).over(w)).otherwise(F.lit(0.0))
     roll3 = F.when(past >= 3, F.avg("rfh").over(w.rowsBetween(-3, -1))).otherwise(lag1)
     roll6 = F.when(past >= 6, F.avg("rfh").over(w.rowsBetween(-6, -1)))
     feats = blocked.withColumns({
-        "rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3, "_roll6": roll6})
+        "rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3, "_roll6": roll6,
+        "_in_s": earlier_same_date, "_in_n": F.col("_within") - 1})
     kept = (drop_halo(feats).filter(F.col("position") >= 2)
             .withColumn("rfh_roll6", F.coalesce("_roll6", "rfh_roll3"))
             .withColumn("rfh_diff", F.when(past >= 2, F.col("rfh_lag1") - F.col("rfh_lag2"))
