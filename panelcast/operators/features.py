@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import (calendar_columns, horizon_index,
                                           season_flag)
 from panelcast.operators.sequence import (DEFAULT_BLOCK, block_window, drop_halo,
-                                          number_in_order, with_halo)
+                                          number_in_order, number_in_order_path, with_halo)
 
 KEY = "district_code"
 
@@ -102,7 +102,8 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
 
 
 def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
-                         origin_year: int = 2025, keep_counts: bool = False) -> DataFrame:
+                         origin_year: int = 2025, keep_counts: bool = False,
+                         max_group_rows: int | None = None) -> DataFrame:
     """Features from past values only, with the forecast's definitions.
 
     Past = the up to six rows before a row in district order; the first row
@@ -121,24 +122,29 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
             "_prior_n": F.coalesce(F.sum("_date_n").over(by_month), F.lit(0)),
         })
 
-    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(),
-                               name="position", extra_sums=["rfh"], per_date=prior_sums,
-                               total_name="district_rows")
+    numbered, small_groups = number_in_order_path(
+        _coded(strict), KEY, "date", district_order_ties(), name="position",
+        extra_sums=["rfh"], per_date=prior_sums, total_name="district_rows",
+        **({} if max_group_rows is None else {"max_group_rows": max_group_rows}))
     blocked = with_halo(numbered, "position", block, 6)
-    # Sum of the same date's earlier rows: the date's rows in earlier blocks
-    # (one row per date and block) plus its earlier rows in this block.
-    date_blocks = (blocked.filter(~F.col("_halo")).groupBy(KEY, "date", "_block")
-                   .agg(F.sum("rfh").alias("_db_s")))
-    earlier_blocks = Window.partitionBy(KEY, "date").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    date_blocks = date_blocks.select(KEY, "date", "_block", F.coalesce(
-        F.sum("_db_s").over(earlier_blocks), F.lit(0.0)).alias("_db_offset"))
-    blocked = blocked.join(date_blocks, [KEY, "date", "_block"], "left")
     w = block_window(KEY)
-    same_date = Window.partitionBy(KEY, "_block", "date").orderBy("position").rowsBetween(
-        Window.unboundedPreceding, -1)
-    earlier_same_date = F.coalesce("_db_offset", F.lit(0.0)) + F.coalesce(F.sum(
-        F.when(~F.col("_halo"), F.col("rfh"))).over(same_date), F.lit(0.0))
+    if small_groups:
+        # Every date fit one task: its earlier rows' sum came with the numbering.
+        earlier_same_date = F.col("_in_date_before_rfh")
+    else:
+        # A date may span blocks: the date's rows in earlier blocks (one row
+        # per date and block) plus its earlier rows in this block.
+        date_blocks = (blocked.filter(~F.col("_halo")).groupBy(KEY, "date", "_block")
+                       .agg(F.sum("rfh").alias("_db_s")))
+        earlier_blocks = Window.partitionBy(KEY, "date").orderBy("_block").rowsBetween(
+            Window.unboundedPreceding, -1)
+        date_blocks = date_blocks.select(KEY, "date", "_block", F.coalesce(
+            F.sum("_db_s").over(earlier_blocks), F.lit(0.0)).alias("_db_offset"))
+        blocked = blocked.join(date_blocks, [KEY, "date", "_block"], "left")
+        same_date = Window.partitionBy(KEY, "_block", "date").orderBy("position").rowsBetween(
+            Window.unboundedPreceding, -1)
+        earlier_same_date = F.coalesce("_db_offset", F.lit(0.0)) + F.coalesce(F.sum(
+            F.when(~F.col("_halo"), F.col("rfh"))).over(same_date), F.lit(0.0))
     past = F.col("position") - 1
     lag1 = F.lag("rfh", 1).over(w)
     lag2 = F.when(past >= 2, F.lag("rfh", 2).over(w)).otherwise(F.lit(0.0))

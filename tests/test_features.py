@@ -43,8 +43,18 @@ def test_blocked_windows_match_one_block(spark):
 
     assert rows(FT.inclusive_feature_table(strict, block=7)) == \
         rows(FT.inclusive_feature_table(strict))
+    # Numbering a hot date by range partitions gives the same positions.
+    from panelcast.operators import sequence as SQ
+    coded = strict.filter(F.col("district_code").isNotNull())
+    by_window = SQ.number_in_order(coded, "district_code", "date", FT.district_order_ties())
+    by_range = SQ.number_in_order(coded, "district_code", "date", FT.district_order_ties(),
+                                  max_group_rows=1)
+    keep = ["district_code", "date", "station_id", "position", "_within"]
+    assert rows(by_window.select(*keep)) == rows(by_range.select(*keep))
     assert rows(FT.causal_feature_table(strict, block=7)) == \
         rows(FT.causal_feature_table(strict))
+    assert rows(FT.causal_feature_table(strict, block=7, max_group_rows=1)) == \
+        rows(FT.causal_feature_table(strict))
 
 
 def test_causal_features_use_only_the_past(spark):
