@@ -75,9 +75,13 @@ SCHEMAS = {
 }
 
 
-# Columns that identify a row of the fact tables; used to spread a scan.
+# Columns a small fact-table scan is spread on.  For the feed these are the
+# district code and gauge, part of every reading's identity, so the merge of
+# deliveries that follows finds its rows already grouped and needs no second
+# shuffle; a (district, gauge) pair holds at most one reading per date and
+# delivery.
 ROW_KEYS = {
-    "observations": ["file_id", "line_no"],
+    "observations": ["adm2_pcode", "station_id"],
     "predictions": ["run_id", "district_code", "date"],
 }
 
