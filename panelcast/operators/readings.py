@@ -4,10 +4,11 @@ The feed is append-only: whole files are re-sent, revision files re-deliver
 readings with a later ``received_at``, and provisional ``forecast`` values are
 later replaced by ``final`` ones.  A reading's identity is
 ``(adm2_pcode, trimmed date text, station_id)``; per identity the line with the
-latest ``(received_at, file_id, line_no)`` wins.  The merge is a hash
-aggregate with ``max_by``, so it combines map-side (a re-sent file costs no
-shuffle volume beyond one row per identity and partition) and the result does
-not depend on the order in which files arrive.
+latest ``(received_at, file_id, line_no)`` wins.  The merge is an aggregate
+(a max over a struct led by that key) with partial aggregation, so it
+combines map-side (a re-sent file costs no shuffle volume beyond one row per
+identity and partition) and the result does not depend on the order in which
+files arrive.
 """
 
 from __future__ import annotations
@@ -66,18 +67,27 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return typed_lines(raw).dropDuplicates(["file_id", "line_no"])
 
 
+def _latest(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Per identity, the line with the largest arrival key.
+
+    ``max`` over a struct led by the arrival key (received_at, file_id,
+    line_no) picks that line: a line is unique in its arrival key, so the
+    payload fields that follow only meet their exact copies.  One struct is
+    half the aggregation buffer of ``max_by(payload, key)``.
+    """
+    payload = ["date", "rfh", "version"]
+    latest = F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *payload)).alias("kept")
+    return (lines.groupBy(*IDENTITY).agg(latest)
+            .select(*IDENTITY, "kept.*").select(*columns))
+
+
 def current_readings(raw: DataFrame) -> DataFrame:
     """One current reading per (district code, trimmed date text, gauge).
 
     A later delivery replaces an earlier one even when its value is invalid;
     exact copies collapse because they carry the same arrival key.
     """
-    lines = typed_lines(raw)
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    payload = F.struct("date", "rfh", "version", "received_at", "file_id")
-    latest = (lines.groupBy(*IDENTITY)
-              .agg(F.max_by(payload, arrival).alias("kept")))
-    return latest.select(*IDENTITY, "kept.*").select(*CURRENT_COLUMNS)
+    return _latest(typed_lines(raw), CURRENT_COLUMNS)
 
 
 STORED_COLUMNS = [*CURRENT_COLUMNS, "line_no"]
@@ -86,11 +96,7 @@ STORED_COLUMNS = [*CURRENT_COLUMNS, "line_no"]
 def current_from_lines(lines: DataFrame) -> DataFrame:
     """Latest line per identity from typed lines, keeping ``line_no`` so that
     later merges can still break ties inside a delivery file."""
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    payload = F.struct("date", "rfh", "version", "received_at", "file_id", "line_no")
-    return (lines.groupBy(*IDENTITY)
-            .agg(F.max_by(payload, arrival).alias("kept"))
-            .select(*IDENTITY, "kept.*").select(*STORED_COLUMNS))
+    return _latest(lines, STORED_COLUMNS)
 
 
 def merge_current(stored: DataFrame, updates: DataFrame) -> DataFrame:
