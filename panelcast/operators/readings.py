@@ -63,8 +63,13 @@ INGEST_COLUMNS = ["file_id", "line_no", "received_at", "district_code",
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One typed row per delivered line; copies of a line count once."""
-    return typed_lines(raw).dropDuplicates(["file_id", "line_no"])
+    """One typed row per delivered line; copies of a line count once.
+
+    Copies are identical rows, so keying on the district code and gauge as
+    well changes nothing - and lets a scan already spread on those columns
+    drop copies without another shuffle.
+    """
+    return typed_lines(raw).dropDuplicates(["district_code", "station_id", "file_id", "line_no"])
 
 
 def _latest(lines: DataFrame, columns: list[str]) -> DataFrame:
