@@ -49,13 +49,6 @@ def scorer_terms(scorers: DataFrame) -> DataFrame:
                      F.col("weights").alias("w")).alias("terms"))
 
 
-def _feature_value(name: Column, values: dict[str, Column]) -> Column:
-    expr = None
-    for n, v in values.items():
-        expr = F.when(name == n, v) if expr is None else expr.when(name == n, v)
-    return expr.otherwise(F.lit(0.0))
-
-
 def _uniform(key: Column) -> Column:
     """A repeatable uniform in (0, 1) from the first 32 bits of md5(key)."""
     h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double")
@@ -299,17 +292,19 @@ def forecast_long(wide: DataFrame, model_names: list[str]) -> DataFrame:
 def score_rows(rows: DataFrame, scorers: DataFrame, feature_columns: list[str]) -> DataFrame:
     """Apply every scorer to every row: intercept + sum of weight * feature.
 
-    Scorers are a fixed handful of rows, packed into one array and attached
-    by a broadcast join; the dot product runs over each scorer's own
-    feature list, with features the rows lack counted as 0.
+    Each scorer's weight for every column is resolved once on the scorer
+    table (features it names that the rows lack weigh nothing), so scoring a
+    row is plain arithmetic.  Scorers are a fixed handful of rows, packed
+    into one array and attached as a scalar subquery.
     """
+    weights = F.struct(*[feature_weight(F.col("terms"), c).alias(c) for c in feature_columns])
     packed = scorer_terms(scorers).agg(F.collect_list(F.struct(
-        "model", "intercept", "terms")).alias("_scorers"))
-    values = {c: F.col(c).cast("double") for c in feature_columns}
+        "model", "intercept", weights.alias("w"))).alias("_scorers"))
     per = (with_scalars(rows, packed)
            .withColumn("_s", F.explode("_scorers")).drop("_scorers"))
-    p = F.aggregate("_s.terms", F.col("_s.intercept"),
-                    lambda a, t: a + t["w"] * _feature_value(t["f"], values))
+    p = F.col("_s.intercept")
+    for c in feature_columns:
+        p = p + F.col(f"_s.w.{c}") * F.col(c).cast("double")
     return per.withColumn("model", F.col("_s.model")).withColumn("predicted", p).drop("_s")
 
 
