@@ -279,3 +279,24 @@ def align_model_features(scorers: DataFrame, columns: list[str]) -> DataFrame:
                    F.lit(False)).alias("present"))
 
 
+
+
+def align_features(df: DataFrame, features: list[str], mode: str = "fill") -> DataFrame:
+    """Select a model's features in the model's order.
+
+    Names match columns after lower-casing and reading '-' as '_'.  In
+    ``fill`` mode an absent feature becomes a 0 column (what a forecast row
+    needs); in ``intersect`` mode it is dropped (what scoring an existing
+    table with whatever it has needs).
+    """
+    if mode not in ("fill", "intersect"):
+        raise ValueError("mode is 'fill' or 'intersect'")
+    by_name = {c.lower().replace("-", "_"): c for c in df.columns}
+    cols = []
+    for f in features:
+        found = by_name.get(f.lower().replace("-", "_"))
+        if found is not None:
+            cols.append(F.col(found).alias(f))
+        elif mode == "fill":
+            cols.append(F.lit(0).alias(f))
+    return df.select(*cols)

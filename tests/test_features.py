@@ -119,3 +119,12 @@ def test_cyclic_month_features(spark):
     r = FT.inclusive_feature_table(_strict(spark, rows)).orderBy("date").first()
     assert math.isclose(r["sin_month"], math.sin(2 * math.pi * r["month"] / 12))
     assert r["date"] == dt.date(2000, 2, 21)
+
+
+def test_align_features_fill_and_intersect(spark):
+    df = spark.createDataFrame([(1.0, 2, 3.0)], "rfh_lag1 double, season_summer int, rfh double")
+    wanted = ["season_Summer", "elevation", "RFH_LAG1"]
+    filled = FT.align_features(df, wanted, "fill")
+    assert filled.columns == wanted and tuple(filled.first()) == (2, 0, 1.0)
+    kept = FT.align_features(df, wanted, "intersect")
+    assert kept.columns == ["season_Summer", "RFH_LAG1"]
