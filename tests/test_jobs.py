@@ -41,3 +41,12 @@ def test_map_jobs_write_geojson(spark, sf001, scratch):
     assert all(json.loads(x)["geometry"]["type"] == "MultiPolygon" for x in lines)
     clusters = mp.cluster_map(spark, sf001, output_dir=f"{scratch}/clusters")
     assert clusters.filter("is_wettest").count() == 1
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from panelcast.__main__ import jobs, main
+    assert {"district_map", "recursive_forecast", "ingest_observations"} <= set(jobs())
+    assert main(["district_map", sf001, f"{scratch}/out", "--param", "year=2019",
+                 "--param", "season=Monsoon"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == \
+        mp.district_map(spark, sf001, year=2019, season="Monsoon", output_dir=False).count()
