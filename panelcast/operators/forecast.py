@@ -238,7 +238,10 @@ def resolve_requests(requests: DataFrame, districts: DataFrame, scorers: DataFra
     known = F.filter(asked, lambda m: F.array_contains("_known_set", m))
     unknown = F.filter(asked, lambda m: ~F.coalesce(
         F.array_contains("_known_set", m), F.lit(False)))
-    start = F.coalesce(first_of_month("start_month"), F.to_date(F.lit(default_start)))
+    # Only a missing start means the default; an unreadable one leaves the
+    # request without a horizon.
+    start = F.when(F.col("start_month").isNull(), F.to_date(F.lit(default_start))) \
+        .otherwise(first_of_month("start_month"))
     end = first_of_month("end_month")
     have_state = state.select("district_code", F.lit(True).alias("_has_state"))
     out = (with_models.withColumns({

@@ -101,3 +101,19 @@ def test_requests_resolve_and_answer(spark):
 
     assert rows(back) == rows(answers.select("request_id", "district_code", "date",
                                              "model", "yhat"))
+
+
+def test_unreadable_start_has_no_horizon(spark):
+    d = districts(spark, [("A", "Moka", [[square(0, 0, 1, 1)]])])
+    st = _state(spark, [("A", [1.0], [1.0] * 12, [1.0] * 12)])
+    sc = scorers(spark, [("m1", ["rfh_lag1"], [1.0], 0.0)])
+    # Made-up requests: one with a start month that is not YYYY-MM.
+    reqs = spark.createDataFrame(
+        [(1, "Moka", ["m1"], "2025/03", "2025-12", 1, dt.datetime(2025, 1, 1)),
+         (2, "Moka", ["m1"], None, "2025-02", 1, dt.datetime(2025, 1, 1))],
+        "request_id long, district_name string, models array<string>, start_month string, "
+        "end_month string, noise_key long, requested_at timestamp_ntz")
+    got = {r["request_id"]: (r["start"], r["months"], r["status"])
+           for r in FC.resolve_requests(reqs, d, sc, st).collect()}
+    assert got[1] == (None, 0, "empty_horizon")
+    assert got[2] == (dt.date(2025, 1, 1), 2, "ok")
