@@ -20,19 +20,23 @@ def stored_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inclusive_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploratory feature table of every district."""
     return FT.inclusive_feature_table(stored_strict(spark, tables_dir))
 
 
 def causal_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features from past values only, for training and evaluation."""
     return FT.causal_feature_table(stored_strict(spark, tables_dir))
 
 
 def best_covered_district(spark: SparkSession, tables_dir: str,
                           min_rows: int = 100) -> DataFrame:
+    """The district with the most feature rows, if it has enough."""
     return FT.best_covered_district(inclusive_feature_table(spark, tables_dir), min_rows)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every district's feature rows numbered in time, the latest fifth flagged as test."""
     feats = FT.inclusive_feature_table(stored_strict(spark, tables_dir), keep_position=True)
     return FT.chronological_split(feats, first_position=FT.FIRST_INCLUSIVE_POSITION).select(
         "district_code", "time_idx", "position", "is_test")
@@ -60,6 +64,7 @@ def holdout_features(spark: SparkSession, tables_dir: str, min_rows: int = 100,
 
 
 def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's six most recent strict readings."""
     return FT.latest_observations(strict(spark, tables_dir))
 
 
@@ -71,6 +76,7 @@ def state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One forecast state row per district."""
     return state(spark, tables_dir)
 
 

@@ -14,18 +14,22 @@ from panelcast.sources.stored import (append_new_files, read_latest_version,
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings computed from the raw feed (not stored)."""
     return R.current_readings(tables.observations(spark, tables_dir))
 
 
 def strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings with a valid date and value."""
     return R.clean_strict(current(spark, tables_dir))
 
 
 def zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings with a valid date, bad values as 0."""
     return R.clean_zero_fill(current(spark, tables_dir))
 
 
 def value_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current reading, bad values as 0."""
     return R.clean_value_only(current(spark, tables_dir))
 
 
@@ -79,82 +83,101 @@ def current_readings(spark: SparkSession, tables_dir: str,
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: data lines and lines with each kind of defect."""
     return R.quarantine_report(tables.observations(spark, tables_dir),
                                tables.districts(spark, tables_dir))
 
 
 def clean_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings kept under the strict policy."""
     return strict(spark, tables_dir)
 
 
 def clean_zero_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings kept under the zero-fill policy."""
     return zero_filled(spark, tables_dir)
 
 
 def clean_value_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings kept under the value-only policy."""
     return value_only(spark, tables_dir)
 
 
 def invalid_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many readings have a bad value, and the first five of them."""
     return R.invalid_value_report(current(spark, tables_dir))
 
 
 def attach_district_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict readings with their boundary's name (NULL when none)."""
     return R.attach_district_names(strict(spark, tables_dir),
                                    tables.districts(spark, tables_dir))
 
 
 def unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with readings but no boundary, and boundaries without readings."""
     return R.unmatched_codes(current(spark, tables_dir), tables.districts(spark, tables_dir))
 
 
 # --- summaries ----------------------------------------------------------------
 
 def district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum and number of zero-filled readings per district."""
     return S.district_totals(zero_filled(spark, tables_dir))
 
 
 def district_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reading per district, bad values counted as 0."""
     return S.district_means(value_only(spark, tables_dir))
 
 
 def seasonal_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of all zero-filled readings per calendar year and season."""
     return S.seasonal_means(zero_filled(spark, tables_dir))
 
 
 def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of all zero-filled readings per calendar year."""
     return S.yearly_totals(zero_filled(spark, tables_dir))
 
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last calendar year with readings."""
     return S.year_range(zero_filled(spark, tables_dir))
 
 
 def district_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict readings per district, ranked largest first."""
     return S.district_counts(strict(spark, tables_dir))
 
 
 def district_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean strict reading per district and calendar month."""
     return S.district_climatology(strict(spark, tables_dir))
 
 
 def month_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's mean over the district's largest monthly mean."""
     return S.month_weights(S.district_climatology(strict(spark, tables_dir)))
 
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of all strict readings per month, as (ds, y)."""
     return S.monthly_series(strict(spark, tables_dir))
 
 
 def district_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span, counts and missing dekads of each district's strict readings."""
     return S.district_coverage(strict(spark, tables_dir))
 
 
 def approx_district_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles per district."""
     return S.approx_district_quantiles(strict(spark, tables_dir))
 
 
 def district_name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct boundary names of districts with readings, numbered in order."""
     return S.district_name_list(strict(spark, tables_dir), tables.districts(spark, tables_dir))
 
 
@@ -164,8 +187,10 @@ PREFERRED_DISTRICT = "Dhaka"
 
 def default_district(spark: SparkSession, tables_dir: str,
                      preferred: str = PREFERRED_DISTRICT) -> DataFrame:
+    """The preferred district name if listed, else the first name."""
     return S.default_district(district_name_list(spark, tables_dir), preferred)
 
 
 def district_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alphabetical index of every district with readings, and their number."""
     return S.district_one_hot(strict(spark, tables_dir))
