@@ -118,3 +118,12 @@ def test_boundaries_from_geojson(spark, scratch):
            read_boundaries_geojson(spark, f"{scratch}/geo").collect()}
     assert got["A"] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     assert len(got["B"]) == 2
+
+
+def test_spread_only_under_partitioned_scans(spark):
+    from panelcast.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).repartition(1).withColumnRenamed("id", "k")
+    assert spread(one, ["k"]).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2).withColumnRenamed("id", "k")
+    assert spread(many, ["k"]).rdd.getNumPartitions() == cores * 2
