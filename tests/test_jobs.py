@@ -50,3 +50,13 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
                  "--param", "season=Monsoon"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == \
         mp.district_map(spark, sf001, year=2019, season="Monsoon", output_dir=False).count()
+
+
+def test_tree_forecast_reuses_saved_models(spark, sf001, scratch):
+    from panelcast.plans import models as md
+    saved = md.train_random_forest(spark, sf001, output_dir=scratch).collect()
+    assert [r["model"] for r in saved] == ["forest"]
+    out = md.tree_recursive_forecast(spark, sf001, names=("forest",), models_dir=scratch)
+    rows = out.collect()
+    assert {r["model"] for r in rows} == {"forest"}
+    assert max(r["step"] for r in rows) == 132
