@@ -117,3 +117,16 @@ def test_unreadable_start_has_no_horizon(spark):
            for r in FC.resolve_requests(reqs, d, sc, st).collect()}
     assert got[1] == (None, 0, "empty_horizon")
     assert got[2] == (dt.date(2025, 1, 1), 2, "ok")
+
+
+def test_district_forecast_is_independent_of_others(spark):
+    st = _state(spark, [("A", [5.0, 7.0, 9.0], [3.0] * 12, [0.5] * 12),
+                        ("B", [100.0], [50.0] * 12, [1.0] * 12)])
+    sc = scorers(spark, [("m", ["rfh_lag1", "rfh_roll6", "month"], [0.4, 0.3, 0.1], 1.0)])
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.filter("district_code = 'A'").collect())
+
+    together = FC.forecast_all_districts(st, sc)
+    alone = FC.forecast_all_districts(st.filter("district_code = 'A'"), sc)
+    assert rows(together) == rows(alone) and len(rows(alone)) == 132
