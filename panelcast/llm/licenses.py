@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import let
 from panelcast.llm.tables import read_documents
 
-#: A word is a run of digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words; a word is a run of digits, ASCII letters and
+#: characters beyond ASCII.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Every text that a rule can match holds one of these, in any case of letters.
 GATE = ("licens", "licenc", "copyright", "copyleft", "public domain", "warranty", "permission",
@@ -143,6 +143,13 @@ def signature_rules() -> list[Rule]:
     return sorted(rules, key=lambda r: r.priority)
 
 
+def _count_words(text: Column) -> Column:
+    """The number of words; a text may begin and end between words."""
+    return F.when(text == "", 0).otherwise(let(F.split(text, NOT_WORD), lambda parts: (
+        F.size(parts) - (F.get(parts, F.lit(0)) == "").cast("int")
+        - (F.get(parts, F.size(parts) - 1) == "").cast("int"))))
+
+
 def _plain(text: Column) -> Column:
     """Lower-case words, each with a space before it, and a space at the end."""
     words = F.btrim(F.regexp_replace(text, NOT_WORD, " "), F.lit(" "))
@@ -192,7 +199,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     text = F.coalesce(F.col("text"), F.lit(""))
     scanned = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+        _count_words(text).cast("long").alias("n_words"),
         F.when(let(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(g))
                                                            for g in GATE))),
                let(_plain(text), lambda plain: _matches(plain, table))).alias("found"))
