@@ -2,15 +2,17 @@
 
 Each document has a signature of 40 coordinates; two documents agree in a
 coordinate with a probability equal to the similarity of their shingle sets.
-Documents are posted under pairs of coordinate and value.  A pair that agrees
-in at least 20 coordinates must agree in one of the first 21, so only those are
-posted (the prefix), and a pair is counted in the first list that has both and
-skipped in all others.  Pairs above the match threshold are confirmed on their
-full shingle sets.
+Documents are posted under pairs of coordinate and value.  A pair above the match
+threshold agrees in at least 20 coordinates, so it meets in one of the 21 rarest
+values of either document.  Only those are posted (the prefix); values that no
+other document has count among them and post nothing, and a document with 21 of
+them is skipped altogether.
 
 Copies with equal sets are joined first.  In every list the others are compared
-with its first and its last document; documents that this leaves in different
-components are then compared with each other, block by block.
+with its first and its last document, on their full shingle sets.  Lists that this
+leaves with several components are merged by their first document and compared
+block by block, so that no link between different texts is lost; a block reports
+only links that join components, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -30,8 +32,8 @@ from panelcast.session import ship_package
 COORDINATES = 40
 MATCHES = 20
 PREFIX = COORDINATES - MATCHES + 1
-#: Documents of a list that one task compares with as many others.
-BLOCK = 400
+#: Documents that one task compares with as many others.
+BLOCK = 1000
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**63, (COORDINATES, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,10 +82,8 @@ def _with_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_with_sets(docs.join(wanted, "doc_id", "left_semi"), size), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -91,36 +91,79 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def _compare(key, members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components that agree often enough, for which this
-    list is the first that holds both."""
-    coordinate, _, left, right = key
-    sides = [members[members["block"] == b] for b in (left, right)]
-    marks = [np.frombuffer(b"".join(s["signature"]), "<u4").reshape(-1, COORDINATES) for s in sides]
-    ids, parts = ([s[c].to_numpy() for s in sides] for c in ("doc_id", "component"))
-    out = []
-    for i in range(len(ids[0])):
-        equal = marks[1] == marks[0][i]
-        hit = ((equal.sum(1) >= MATCHES) & (equal.argmax(1) == coordinate)
-               & (parts[1] != parts[0][i]) & ((ids[1] > ids[0][i]) | (left != right)))
-        out += [(ids[0][i], other) for other in ids[1][hit]]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-
-
-def _between_components(posted: DataFrame, signed: DataFrame, components: DataFrame) -> DataFrame:
-    """Candidate pairs that the first comparisons left in different components."""
+def _prefix_postings(first: DataFrame) -> DataFrame:
+    """doc_id under (coordinate, value), for the rarest values of each document."""
+    place = ["coordinate", "value"]
+    posted = stored(first.select("doc_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(COORDINATES - 1)),
+        lambda k: F.conv(F.hex(F.substring("signature", 4 * k + 1, F.lit(4))), 16, 10).cast("long")
+    )).alias(*place)), "postings")
+    shared = posted.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1")
+    of_doc = Window.partitionBy("doc_id")
+    ranked = posted.join(shared, place).withColumns({
+        "alone": COORDINATES - F.count("*").over(of_doc),
+        "rank": F.row_number().over(of_doc.orderBy("n", *place))})
+    return stored(ranked.where(F.col("rank") + F.col("alone") <= PREFIX).select("doc_id", *place),
+                  "prefix-postings")
+
+
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray], step: int = 4096) -> np.ndarray:
+    """The number of shingles that each set on the left shares with each on the right."""
+    values, columns = np.unique(np.concatenate(left + right), return_inverse=True)
+    rows = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in left + right])
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for k in range(0, len(values), step):
+        a, b = np.searchsorted(columns, [k, k + step])
+        has = np.zeros((len(left) + len(right), min(step, len(values) - k)), np.float32)
+        has[rows[a:b], columns[a:b] - k] = 1
+        out += has[:len(left)] @ has[len(left):].T
+    return out
+
+
+def _join_components(percent: int):
+    """Links between different components in two blocks of a group."""
+    def compare(key, members: pd.DataFrame) -> pd.DataFrame:
+        sides = [members[members["block"] == b] for b in key[1:]]
+        sets = [list(s["shingles"]) for s in sides]
+        ids = [s["doc_id"].to_numpy() for s in sides]
+        label = dict(zip(members["doc_id"], members["component"]))
+        parts = np.array([label[d] for d in ids[1]])
+        common = _common_counts(*sets)
+        sizes = [np.array([len(x) for x in side], np.float32) for side in sets]
+        linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        out, own = [], np.array([label[d] for d in ids[0]])
+        for i in range(len(own)):
+            there = np.flatnonzero(linked[i] & (parts != own[i]))
+            for part, at in zip(*np.unique(parts[there], return_index=True)):
+                out.append((ids[0][i], ids[1][there[at]]))
+                parts[parts == part] = own[i]
+                own[own == part] = own[i]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _between_components(posted: DataFrame, sets: DataFrame, components: DataFrame,
+                        percent: int) -> DataFrame:
+    """Links that the comparisons with the ends of each list have not found."""
     place = ["coordinate", "value"]
     known = posted.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = known.groupBy(*place).agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    members = known.join(mixed.select(*place, "blocks"), place).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    paired = members.join(signed.select("doc_id", "signature"), "doc_id").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
-            "left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    return paired.groupBy(*place, "left", "right").applyInPandas(_compare, "a long, b long").distinct()
+        F.count("*").alias("n"), F.min("doc_id").alias("group"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low < high and n > 2")
+    members = stored(known.join(mixed.select(*place, "group"), place).select(
+        "group", "doc_id", "component").distinct(), "mixed-groups")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    paired = members.join(sizes, "group").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+            "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+            "block", "doc_id", "component")
+    return paired.join(sets, "doc_id").groupBy("group", "left", "right").applyInPandas(
+        _join_components(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -145,21 +188,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = real.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     first = stored(classes.select("first.*"), "distinct-sets")
 
-    posted = first.select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(PREFIX - 1)),
-        lambda k: F.substring("signature", 4 * k + 1, F.lit(4)))).alias("coordinate", "value"))
+    posted = _prefix_postings(first)
     lists = posted.groupBy("coordinate", "value").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
     ).where("n > 1").drop("n")
-    posted = stored(posted.join(lists, ["coordinate", "value"]), "postings")
-    near_ends = posted.select("doc_id", F.explode(F.array("low", "high")).alias("end")).where(
-        "doc_id != end").select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
-    marks = first.select("doc_id", "signature")
-    pairs = stored(_alike(near_ends.distinct(), marks), "candidate-pairs")
-    links = stored(_confirmed(pairs, docs, shingle_words, percent), "confirmed-pairs")
-    left = stored(_between_components(posted.drop("low", "high"), first, connected_components(links)),
-                  "candidate-pairs")
-    more = _confirmed(left, docs, shingle_words, percent)
+    pairs = stored(posted.join(lists, ["coordinate", "value"]).select(
+        "doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id != end").select(
+            F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct(),
+        "candidate-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_with_sets(docs.join(wanted, "doc_id", "left_semi"), shingle_words)
+                  .dropDuplicates(["doc_id"]), "shingle-sets")
+    links = stored(_confirmed(pairs, sets, percent), "confirmed-pairs")
+    more = stored(_between_components(posted, sets, connected_components(links), percent),
+                  "joining-pairs")
     copies = real.join(classes.select(*same, F.col("first.doc_id").alias("b")), same).select(
         F.col("doc_id").alias("a"), "b")
     components = connected_components(links.union(more).union(copies))
@@ -168,15 +210,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _alike(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in enough coordinates."""
-    both = (pairs.join(marks.select(F.col("doc_id").alias("a"), F.col("signature").alias("x")), "a")
-            .join(marks.select(F.col("doc_id").alias("b"), F.col("signature").alias("y")), "b"))
-    equal = F.filter(F.sequence(F.lit(0), F.lit(COORDINATES - 1)), lambda k: (
-        F.substring("x", 4 * k + 1, F.lit(4)) == F.substring("y", 4 * k + 1, F.lit(4))))
-    return both.where(F.size(equal) >= MATCHES).select("a", "b")
-
-
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table, on four-word shingles."""
     return near_duplicate_groups(read_documents(spark, tables_dir), shingle_words=4)
