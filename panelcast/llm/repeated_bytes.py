@@ -27,7 +27,7 @@ from panelcast.session import ship_package
 
 PIECE = 32
 #: Bytes that are sorted in one task at a time.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 KEYS = ["key_a", "key_b"]
 
 
