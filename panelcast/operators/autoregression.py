@@ -79,15 +79,15 @@ def gap_free_monthly(series: DataFrame) -> DataFrame:
                     F.col("_y").isNull().alias("filled")))
 
 
-def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12,
-                    min_values: int = 36) -> DataFrame:
+def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12) -> DataFrame:
     """Seasonal ARIMA (1,0,0)x(1,1,0)_period without constant, per district.
 
     On the seasonal difference z_t = y_t - y_(t-period), fit
     z_t = a * z_(t-1) + b * z_(t-period) by least squares (two-regressor
     normal equations over grouped sums), then forecast recursively and undo
-    the differencing.  Districts with under ``min_values`` gap-free months or
-    a singular fit are left out.  ``series`` must be gap-free (see
+    the differencing.  Districts whose normal equations have no single
+    solution (a history of little over two periods or less, or one without
+    variation) have no forecast.  ``series`` must be gap-free (see
     :func:`gap_free_monthly`).
     """
     w = Window.partitionBy(KEY).orderBy("month")
@@ -100,7 +100,6 @@ def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12,
         return F.sum(F.when(ok, expr))
 
     fit = zz.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n"),
         s(F.col("z1") * F.col("z1")).alias("s11"), s(F.col("z1") * F.col("zs")).alias("s12"),
         s(F.col("zs") * F.col("zs")).alias("s22"), s(F.col("z") * F.col("z1")).alias("t1"),
         s(F.col("z") * F.col("zs")).alias("t2"),
@@ -109,7 +108,7 @@ def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12,
                 -2 * period, 2 * period).alias("hist"))
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     fitted = (fit.withColumn("det", det)
-              .filter((F.col("n") >= min_values) & (F.col("det") != 0))
+              .filter(F.col("det") != 0)
               .withColumn("ar", (F.col("t1") * F.col("s22") - F.col("t2") * F.col("s12")) / F.col("det"))
               .withColumn("sar", (F.col("t2") * F.col("s11") - F.col("t1") * F.col("s12")) / F.col("det")))
     ys = F.transform("hist", lambda x: x["y"])

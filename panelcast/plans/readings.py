@@ -9,7 +9,7 @@ from panelcast.operators import readings as R
 from panelcast.operators import summaries as S
 from panelcast.session import new_output_dir
 from panelcast.sources import tables
-from panelcast.sources.stored import (append_new_files, read_latest_version,
+from panelcast.sources.stored import (append_new_files, read_latest_version, read_loads,
                                       write_version)
 
 
@@ -53,7 +53,7 @@ def ingest_into(raw: DataFrame, typed_path: str, quarantine_path: str) -> DataFr
                    F.col("raw_date_text").alias("raw_date"), "raw_rfh",
                    "date_ok", "rfh_ok"))
     append_new_files(bad, quarantine_path)
-    return spark.read.parquet(typed_path).select(*R.INGEST_COLUMNS)
+    return read_loads(spark, typed_path, typed.schema).select(*R.INGEST_COLUMNS)
 
 
 def ingest_observations(spark: SparkSession, tables_dir: str,

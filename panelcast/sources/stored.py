@@ -4,9 +4,8 @@ Two patterns, both restart-safe with plain parquet:
 
 * **append_new_files** - an append-only table of delivered files.  Files
   already present (by ``file_id``) are skipped as a whole, so re-running a
-  load adds nothing.  A load that died before its commit left no
-  ``_SUCCESS``-committed rows (Spark's file commit protocol), and re-running
-  it loads the file again.
+  load adds nothing.  Every load has its own folder, which counts only once its
+  ``_SUCCESS`` marker exists, so a load that died is loaded again in full.
 * **versioned snapshots** - a table rewritten as a whole at every merge into
   ``<path>/version=<n>``.  A version counts only once its ``_SUCCESS`` marker
   exists, so a crash mid-write leaves the previous version current, and a
@@ -16,8 +15,12 @@ Two patterns, both restart-safe with plain parquet:
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -44,22 +47,28 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The committed loads of an append-only table; no rows before the first."""
+    names = list_dir(spark, path) if path_exists(spark, path) else []
+    loads = [f"{path}/{name}" for name in names if name.startswith("load-")]
+    tables = [spark.read.schema(schema).parquet(p) for p in loads if committed(spark, p)]
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], schema))
+
+
 def append_new_files(rows: DataFrame, path: str, key: str = "file_id",
                      partition_by: list[str] | None = None) -> None:
     """Append the rows of files not yet in the table at ``path``.
 
-    The set of loaded file ids is one row per file, far smaller than the
-    lines; the planner broadcasts it when it is small and shuffles otherwise.
+    Each load has a folder of its own, which counts once it is committed as a
+    whole; what a stopped load leaves behind is never read.  The set of loaded
+    file ids is one row per file, far smaller than the lines; the planner
+    broadcasts it when it is small and shuffles otherwise.
     """
-    spark = rows.sparkSession
-    new = rows
-    if path_exists(spark, path):
-        loaded = spark.read.parquet(path).select(key).distinct()
-        new = rows.join(loaded, key, "left_anti")
-    writer = new.write.mode("append")
+    loaded = read_loads(rows.sparkSession, path, rows.schema).select(key).distinct()
+    writer = rows.join(loaded, key, "left_anti").write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:

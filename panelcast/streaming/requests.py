@@ -19,7 +19,8 @@ from panelcast.sources.tables import FORECAST_REQUESTS
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    # declared, since a stopped first write leaves a folder without any table
+    df = spark.read.schema("request_id long, batch long").parquet(path)
     return df.filter(F.col("batch") < batch_id).drop("batch")
 
 

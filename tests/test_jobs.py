@@ -18,9 +18,10 @@ def test_ingest_rerun_adds_no_rows(spark, sf001, scratch):
     n = first.count()
     again = rd.ingest_observations(spark, sf001, output_dir=scratch)
     assert again.count() == n
-    years = [d for d in os.listdir(f"{scratch}/typed") if d.startswith("year=")]
+    first_load = min(os.listdir(f"{scratch}/typed"))
+    years = [d for d in os.listdir(f"{scratch}/typed/{first_load}") if d.startswith("year=")]
     assert "year=__HIVE_DEFAULT_PARTITION__" in years and len(years) > 10
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine/load-*")
     assert quarantine.filter("date_ok and rfh_ok").count() == 0
 
 

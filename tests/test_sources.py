@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecast as FC
 from panelcast.sources import feature_csv
 from panelcast.sources.forecast_csv import write_request_csvs
-from panelcast.sources.stored import (append_new_files, read_latest_version,
+from panelcast.sources.stored import (append_new_files, read_latest_version, read_loads,
                                       write_version)
 
 
@@ -49,7 +49,17 @@ def test_append_new_files_is_idempotent(spark, scratch):
     rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "file_id long, line_no int")
     append_new_files(rows, f"{scratch}/t")
     append_new_files(rows, f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == 3
+    assert read_loads(spark, f"{scratch}/t", rows.schema).count() == 3
+
+
+def test_append_new_files_completes_after_a_stopped_load(spark, scratch):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "file_id long, line_no int")
+    os.makedirs(f"{scratch}/t/_temporary")
+    # half of a load that was stopped before its commit
+    rows.limit(1).write.parquet(f"{scratch}/t/load-0")
+    os.remove(f"{scratch}/t/load-0/_SUCCESS")
+    append_new_files(rows, f"{scratch}/t")
+    assert read_loads(spark, f"{scratch}/t", rows.schema).count() == 3
 
 
 def test_versions_ignore_uncommitted_writes(spark, scratch):
@@ -118,6 +128,13 @@ def test_boundaries_from_geojson(spark, scratch):
            read_boundaries_geojson(spark, f"{scratch}/geo").collect()}
     assert got["A"] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     assert len(got["B"]) == 2
+    os.makedirs(f"{scratch}/pretty")
+    poly["properties"] |= {"adm1_code": "P", "valid_on": "2020-11-13", "area_km2": 2.5}
+    with open(f"{scratch}/pretty/all.geojson", "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": [poly, multi]}, fh, indent=1)
+    rows = read_boundaries_geojson(spark, f"{scratch}/pretty").orderBy("district_code").collect()
+    assert [r["geometry"] for r in rows] == [got["A"], got["B"]]
+    assert (rows[0]["adm1_code"], str(rows[0]["valid_on"]), rows[0]["area_km2"]) == ("P", "2020-11-13", 2.5)
 
 
 def test_spread_only_under_partitioned_scans(spark):

@@ -50,3 +50,13 @@ def test_totals_stream_replaces_revised_values(spark, scratch):
     everything = files[0].unionByName(files[1]).unionByName(files[3])
     want = _rows(S.district_totals(R.clean_zero_fill(R.current_readings(everything))))
     assert got == want == [("A", 28.0, 3), ("B", 0.0, 1)]
+
+
+def test_seen_requests_are_readable_after_a_stopped_first_write(spark, scratch):
+    import os
+
+    from panelcast.streaming.requests import _earlier
+    os.makedirs(f"{scratch}/seen/_temporary")
+    assert _earlier(spark, f"{scratch}/seen", 1).count() == 0
+    spark.createDataFrame([(7,)], "request_id long").write.parquet(f"{scratch}/seen/batch=0")
+    assert [r["request_id"] for r in _earlier(spark, f"{scratch}/seen", 1).collect()] == [7]
