@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import (calendar_columns, horizon_index,
                                           season_flag)
 from panelcast.operators.sequence import (DEFAULT_BLOCK, block_window, drop_halo,
-                                          number_in_order, number_in_order_path, with_halo)
+                                          number_in_order, with_halo)
 
 KEY = "district_code"
 
@@ -61,8 +61,10 @@ def _coded(strict: DataFrame) -> DataFrame:
 
 
 def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
-                            keep_position: bool = False) -> DataFrame:
-    """The exploratory feature table for every district (see module doc).
+                            keep_position: bool = False,
+                            district: str | None = None) -> DataFrame:
+    """The exploratory feature table (see module doc) for every district, or with
+    the same values for one ``district`` alone.
 
     ``time_idx`` is the 0-based position over all rows ordered by district
     code and then district order, assigned before the warm-up rows (each
@@ -70,9 +72,15 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
     """
     month_means = (strict.groupBy(F.month("date").cast("int").alias("month"))
                    .agg(F.avg("rfh").alias("month_avg_rfh")))
-    numbered = number_in_order(_coded(strict), KEY, "date", district_order_ties(),
+    readings, before = _coded(strict), 0
+    if district is not None:
+        before = readings.filter(F.col(KEY) < district).count()
+        readings = readings.filter(F.col(KEY) == district)
+    numbered = number_in_order(readings, KEY, "date", district_order_ties(),
                                name="position", global_name="time_idx",
                                total_name="district_rows")
+    if before:
+        numbered = numbered.withColumn("time_idx", F.col("time_idx") + before)
     blocked = with_halo(numbered, "position", block, WARMUP_ROWS)
     w = block_window(KEY)
     lag1 = F.lag("rfh", 1).over(w)
@@ -102,8 +110,7 @@ def inclusive_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
 
 
 def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
-                         origin_year: int = 2025, keep_counts: bool = False,
-                         max_group_rows: int | None = None) -> DataFrame:
+                         origin_year: int = 2025, keep_counts: bool = False) -> DataFrame:
     """Features from past values only, with the forecast's definitions.
 
     Past = the up to six rows before a row in district order; the first row
@@ -122,29 +129,11 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
             "_prior_n": F.coalesce(F.sum("_date_n").over(by_month), F.lit(0)),
         })
 
-    numbered, small_groups = number_in_order_path(
+    numbered = number_in_order(
         _coded(strict), KEY, "date", district_order_ties(), name="position",
-        extra_sums=["rfh"], per_date=prior_sums, total_name="district_rows",
-        **({} if max_group_rows is None else {"max_group_rows": max_group_rows}))
+        extra_sums=["rfh"], per_date=prior_sums, total_name="district_rows")
     blocked = with_halo(numbered, "position", block, 6)
     w = block_window(KEY)
-    if small_groups:
-        # Every date fit one task: its earlier rows' sum came with the numbering.
-        earlier_same_date = F.col("_in_date_before_rfh")
-    else:
-        # A date may span blocks: the date's rows in earlier blocks (one row
-        # per date and block) plus its earlier rows in this block.
-        date_blocks = (blocked.filter(~F.col("_halo")).groupBy(KEY, "date", "_block")
-                       .agg(F.sum("rfh").alias("_db_s")))
-        earlier_blocks = Window.partitionBy(KEY, "date").orderBy("_block").rowsBetween(
-            Window.unboundedPreceding, -1)
-        date_blocks = date_blocks.select(KEY, "date", "_block", F.coalesce(
-            F.sum("_db_s").over(earlier_blocks), F.lit(0.0)).alias("_db_offset"))
-        blocked = blocked.join(date_blocks, [KEY, "date", "_block"], "left")
-        same_date = Window.partitionBy(KEY, "_block", "date").orderBy("position").rowsBetween(
-            Window.unboundedPreceding, -1)
-        earlier_same_date = F.coalesce("_db_offset", F.lit(0.0)) + F.coalesce(F.sum(
-            F.when(~F.col("_halo"), F.col("rfh"))).over(same_date), F.lit(0.0))
     past = F.col("position") - 1
     lag1 = F.lag("rfh", 1).over(w)
     lag2 = F.when(past >= 2, F.lag("rfh", 2).over(w)).otherwise(F.lit(0.0))
@@ -152,7 +141,7 @@ def causal_feature_table(strict: DataFrame, block: int = DEFAULT_BLOCK,
     roll6 = F.when(past >= 6, F.avg("rfh").over(w.rowsBetween(-6, -1)))
     feats = blocked.withColumns({
         "rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3, "_roll6": roll6,
-        "_in_s": earlier_same_date, "_in_n": F.col("_within") - 1})
+        "_in_s": F.col("_in_date_before_rfh"), "_in_n": F.col("_within") - 1})
     kept = (drop_halo(feats).filter(F.col("position") >= 2)
             .withColumn("rfh_roll6", F.coalesce("_roll6", "rfh_roll3"))
             .withColumn("rfh_diff", F.when(past >= 2, F.col("rfh_lag1") - F.col("rfh_lag2"))
@@ -206,19 +195,23 @@ def chronological_split(features: DataFrame, share: float = 0.2, min_rows: int =
             .drop("_n", "_first", "district_rows"))
 
 
-def best_covered_district(features: DataFrame, min_rows: int = 100) -> DataFrame:
+def best_covered_district(strict: DataFrame, min_rows: int = 100) -> DataFrame:
     """The district with the most feature rows (ties to the smallest code),
-    when it has at least ``min_rows``; otherwise no row."""
-    counts = features.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    when it has at least ``min_rows``; otherwise no row.
+
+    Every reading after the warm-up makes one feature row, so counting the
+    readings is enough."""
+    counts = _coded(strict).groupBy(KEY).agg(
+        (F.count(F.lit(1)) - WARMUP_ROWS).alias("rows"))
     return (counts.orderBy(F.desc("rows"), F.asc(KEY)).limit(1)
-            .filter(F.col("rows") >= min_rows))
+            .filter(F.col("rows") >= max(min_rows, 1)))
 
 
-def holdout_rows(features: DataFrame, chosen: DataFrame, share: float = 0.2,
+def holdout_rows(strict: DataFrame, district: str, share: float = 0.2,
                  min_rows: int = 10) -> DataFrame:
-    """The latest ``share`` of the chosen district's rows (all under ``min_rows``)."""
-    picked = features.join(F.broadcast(chosen.select(KEY)), KEY, "left_semi")
-    split = chronological_split(picked, share=share, min_rows=min_rows,
+    """The latest ``share`` of a district's inclusive features (all under ``min_rows``)."""
+    features = inclusive_feature_table(strict, keep_position=True, district=district)
+    split = chronological_split(features, share=share, min_rows=min_rows,
                                 first_position=FIRST_INCLUSIVE_POSITION)
     return split.filter("is_test").drop("is_test")
 

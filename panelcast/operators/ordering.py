@@ -20,7 +20,8 @@ from panelcast.session import shared_dir
 _PID = "_range_part"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def range_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """How many range partitions an ordering takes: the shuffle's, unless given."""
     if partitions:
         return partitions
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -34,7 +35,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     for the numbering to be repeatable.
     """
     shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+    ranged = (df.repartitionByRange(range_partitions(df, partitions), *order)
               .withColumn(_PID, F.spark_partition_id())
               .checkpoint(eager=True))
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
@@ -52,7 +53,7 @@ def global_prefix_sum(df: DataFrame, order: Sequence[Column], value: str,
                       name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over all rows strictly before each row."""
     shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+    ranged = (df.repartitionByRange(range_partitions(df, partitions), *order)
               .withColumn(_PID, F.spark_partition_id())
               .checkpoint(eager=True))
     sizes = ranged.groupBy(_PID).agg(F.sum(value).alias("_s"))
@@ -71,38 +72,3 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     model parameters) on every row of ``df`` as scalar subqueries: computed
     once, shipped to every task as a value, with no join."""
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
-
-
-def number_within(df: DataFrame, key: str, order: Sequence[Column], name: str = "position",
-                  total_name: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1.. per ``key`` in ``order`` (which must be total within a key).
-
-    The rows are range-partitioned on (key, order), sorted inside each
-    partition and stored, so a key with any number of rows is spread evenly
-    over partitions.  Each (partition, key) segment is contiguous in the
-    order; its offset is the number of the key's rows in earlier partitions
-    (a prefix sum over one row per segment), and a row's place inside its
-    segment comes from the stored row sequence.  No window runs over the
-    rows themselves.  With ``total_name`` every row also gets its key's row
-    count.
-    """
-    shared_dir(df.sparkSession)
-    sort = [F.col(key).asc(), *order]
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *sort)
-              .sortWithinPartitions(*sort)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    segments = ranged.groupBy(_PID, key).agg(F.count(F.lit(1)).alias("_seg_n"),
-                                             F.min("_seq").alias("_seg_first"))
-    # One row per (partition, key): a key spans at most all partitions.
-    before = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.withColumn("_seg_offset",
-                                   F.coalesce(F.sum("_seg_n").over(before), F.lit(0)))
-    if total_name:
-        segments = segments.withColumn(total_name,
-                                       F.sum("_seg_n").over(Window.partitionBy(key)))
-    position = F.col("_seg_offset") + (F.col("_seq") - F.col("_seg_first")) + 1
-    return (ranged.join(segments, [_PID, key])
-            .withColumn(name, position.cast("long"))
-            .drop(_PID, "_seq", "_seg_n", "_seg_first", "_seg_offset"))

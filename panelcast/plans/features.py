@@ -26,13 +26,13 @@ def inclusive_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def causal_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features from past values only, for training and evaluation."""
-    return FT.causal_feature_table(stored_strict(spark, tables_dir))
+    return FT.causal_feature_table(strict(spark, tables_dir))
 
 
 def best_covered_district(spark: SparkSession, tables_dir: str,
                           min_rows: int = 100) -> DataFrame:
     """The district with the most feature rows, if it has enough."""
-    return FT.best_covered_district(inclusive_feature_table(spark, tables_dir), min_rows)
+    return FT.best_covered_district(strict(spark, tables_dir), min_rows)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,14 +49,13 @@ def holdout_features(spark: SparkSession, tables_dir: str, min_rows: int = 100,
     When no district has ``min_rows`` feature rows the job reports it and
     writes nothing.
     """
-    feats = checkpointed(FT.inclusive_feature_table(stored_strict(spark, tables_dir),
-                                                    keep_position=True))
-    chosen = FT.best_covered_district(feats, min_rows)
-    if not chosen.take(1):
+    readings = stored_strict(spark, tables_dir)
+    chosen = FT.best_covered_district(readings, min_rows).first()
+    if chosen is None:
         warnings.warn(f"no district has {min_rows} feature rows; no holdout written",
                       stacklevel=2)
-        return feats.limit(0).select(*FT.INCLUSIVE_COLUMNS)
-    rows = FT.holdout_rows(feats, chosen).select(*FT.INCLUSIVE_COLUMNS)
+        return FT.inclusive_feature_table(readings.limit(0))
+    rows = FT.holdout_rows(readings, chosen["district_code"]).select(*FT.INCLUSIVE_COLUMNS)
     if output_dir is not False:
         out = output_dir or new_output_dir(spark, "holdout")
         feature_csv.write_feature_csv(rows, out)

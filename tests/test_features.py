@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as FT
+from panelcast.operators import sequence as SQ
 from panelcast.operators import readings as R
 from panelcast.operators import summaries as S
 from tests.helpers import feed
@@ -43,18 +44,29 @@ def test_blocked_windows_match_one_block(spark):
 
     assert rows(FT.inclusive_feature_table(strict, block=7)) == \
         rows(FT.inclusive_feature_table(strict))
-    # Numbering a hot date by range partitions gives the same positions.
-    from panelcast.operators import sequence as SQ
-    coded = strict.filter(F.col("district_code").isNotNull())
-    by_window = SQ.number_in_order(coded, "district_code", "date", FT.district_order_ties())
-    by_range = SQ.number_in_order(coded, "district_code", "date", FT.district_order_ties(),
-                                  max_group_rows=1)
-    keep = ["district_code", "date", "station_id", "position", "_within"]
-    assert rows(by_window.select(*keep)) == rows(by_range.select(*keep))
     assert rows(FT.causal_feature_table(strict, block=7)) == \
         rows(FT.causal_feature_table(strict))
-    assert rows(FT.causal_feature_table(strict, block=7, max_group_rows=1)) == \
-        rows(FT.causal_feature_table(strict))
+    # One district alone has the values it has among all.
+    assert rows(FT.inclusive_feature_table(strict, district="B")) == \
+        rows(FT.inclusive_feature_table(strict).filter("district_code = 'B'"))
+
+
+def test_numbering_splits_a_hot_date(spark):
+    rows = [("2020-01-01", "A", str((i * 7919) % 997), f"G{i:03d}") for i in range(600)] + \
+        [("2020-01-11", "A", "5", None), ("2020-01-01", "B", "1", None)]
+    numbered = SQ.number_in_order(_strict(spark, rows), "district_code", "date",
+                                  FT.district_order_ties(), extra_sums=["rfh"],
+                                  global_name="index", total_name="total")
+    got = {(r["district_code"], r["position"]): r for r in numbered.collect()}
+    assert len(got) == 602
+    values = sorted((float(r[2]), r[3]) for r in rows[:600])
+    for k, (value, station) in enumerate(values):
+        r = got["A", k + 1]
+        assert (r["rfh"], r["station_id"], r["_within"], r["index"]) == (value, station, k + 1, k)
+        assert r["_in_date_before_rfh"] == sum(v for v, _ in values[:k])
+        assert (r["_date_n"], r["total"]) == (600, 601)
+    assert (got["A", 601]["_within"], got["A", 601]["_in_date_before_rfh"]) == (1, 0.0)
+    assert got["B", 1]["index"] == 601
 
 
 def test_causal_features_use_only_the_past(spark):
@@ -85,9 +97,11 @@ def test_split_sizes_and_district_choice(spark):
         assert split.filter("is_test").count() == test_rows
     counts = [("A", 99), ("B", 100), ("C", 120)]
     rows = [(d, code, "1") for code, n in counts for d in _dekads(n + 5)]
-    feats = FT.inclusive_feature_table(_strict(spark, rows))
-    assert [r["district_code"] for r in FT.best_covered_district(feats).collect()] == ["C"]
-    only_a = feats.filter(F.col("district_code") == "A")
+    strict = _strict(spark, rows)
+    feats = FT.inclusive_feature_table(strict)
+    assert [tuple(r) for r in FT.best_covered_district(strict).collect()] == [
+        ("C", feats.filter("district_code = 'C'").count())]
+    only_a = strict.filter(F.col("district_code") == "A")
     assert FT.best_covered_district(only_a).collect() == []
 
 

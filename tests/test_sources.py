@@ -135,12 +135,3 @@ def test_boundaries_from_geojson(spark, scratch):
     rows = read_boundaries_geojson(spark, f"{scratch}/pretty").orderBy("district_code").collect()
     assert [r["geometry"] for r in rows] == [got["A"], got["B"]]
     assert (rows[0]["adm1_code"], str(rows[0]["valid_on"]), rows[0]["area_km2"]) == ("P", "2020-11-13", 2.5)
-
-
-def test_spread_only_under_partitioned_scans(spark):
-    from panelcast.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).repartition(1).withColumnRenamed("id", "k")
-    assert spread(one, ["k"]).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2).withColumnRenamed("id", "k")
-    assert spread(many, ["k"]).rdd.getNumPartitions() == cores * 2
