@@ -71,9 +71,44 @@ def noise_draws(noise_key: Column, district: Column, model: Column, step: Column
     return u0, normal
 
 
+def with_noise(prediction: Column, draws: tuple[Column, Column], noise_sd: Column,
+               var_amp: Column) -> Column:
+    """A scorer's prediction varied by up to ``var_amp`` of itself, plus normal noise."""
+    u, z = draws
+    return prediction * (F.lit(1.0) + (u * 2 - 1) * var_amp) + z * noise_sd
+
+
+def blended(prediction: Column, month: Column) -> Column:
+    """A month's forecast: the prediction and the district's weighted climatology."""
+    weight = F.element_at("month_weight", month)
+    clim = F.element_at("month_avg", month) * F.signum(weight) * F.pow(
+        F.abs(weight), F.lit(WEIGHT_POWER))
+    return F.lit(MODEL_SHARE) * prediction + F.lit(CLIMATE_SHARE) * clim
+
+
+def appended(values: Column, value: Column) -> Column:
+    """The state after another month: its latest values, oldest first."""
+    grown = F.concat(values, F.array(value))
+    return F.when(F.size(values) >= STATE_LENGTH,
+                  F.slice(grown, 2, STATE_LENGTH)).otherwise(grown)
+
+
 STATE_FEATURES = ("rfh_lag1", "rfh_lag2", "rfh_roll3", "rfh_roll6", "rfh_diff")
 
 
+def state_features(v: Column) -> dict[str, Column]:
+    """The forecast features that depend on the latest values, oldest first."""
+    n = F.size(v)
+    lag1 = F.element_at(v, -1)
+    lag2 = F.when(n > 1, F.element_at(v, -2)).otherwise(F.lit(0.0))
+    roll3 = F.when(n >= 3, (F.element_at(v, -3) + F.element_at(v, -2)
+                            + F.element_at(v, -1)) / 3).otherwise(lag1)
+    roll6 = F.when(n >= 6, F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / 6
+                   ).otherwise(roll3)
+    diff = F.when(n > 1, lag1 - lag2).otherwise(F.lit(0.0))
+    return dict(zip(STATE_FEATURES, (lag1, lag2, roll3, roll6, diff)))
+
+
 def calendar_features(date: Column, month_avg: Column,
                       origin_year: int = HORIZON_ORIGIN_YEAR) -> dict[str, Column]:
     """The forecast features that depend only on the month, as doubles."""
@@ -126,33 +161,17 @@ def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
     def step(acc: Column, s: Column) -> Column:
         v = acc["v"]
         w = acc["w"]
-        n = F.size(v)
         date = F.add_months(start, s)
-        lag1 = F.element_at(v, -1)
-        lag2 = F.when(n > 1, F.element_at(v, -2)).otherwise(F.lit(0.0))
-        roll3 = F.when(n >= 3, (F.element_at(v, -3) + F.element_at(v, -2)
-                                + F.element_at(v, -1)) / 3).otherwise(lag1)
-        roll6 = F.when(n >= 6, F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / 6
-                       ).otherwise(roll3)
-        diff = F.when(n > 1, lag1 - lag2).otherwise(F.lit(0.0))
-        values = {"rfh_lag1": lag1, "rfh_lag2": lag2, "rfh_roll3": roll3,
-                  "rfh_roll6": roll6, "rfh_diff": diff,
+        values = {**state_features(v),
                   **calendar_features(date, F.col("month_avg"), origin_year)}
         p = F.col("intercept")
         for f in names:
             p = p + w[f] * values[f]
         if noise:
-            u, z = noise_draws(F.col("noise_key"), F.col("district_code"),
-                               F.col("model"), s + 1)
-            p = p * (F.lit(1.0) + (u * 2 - 1) * F.col("var_amp")) + z * F.col("noise_sd")
-        month = F.month(date)
-        mavg = F.element_at("month_avg", month)
-        mw = F.element_at("month_weight", month)
-        clim = mavg * F.signum(mw) * F.pow(F.abs(mw), F.lit(WEIGHT_POWER))
-        y = F.lit(MODEL_SHARE) * p + F.lit(CLIMATE_SHARE) * clim
-        grown = F.concat(v, F.array(y))
-        trimmed = F.when(n >= STATE_LENGTH, F.slice(grown, 2, STATE_LENGTH)).otherwise(grown)
-        return F.struct(trimmed.alias("v"), F.concat(acc["out"], F.array(y)).alias("out"),
+            draws = noise_draws(F.col("noise_key"), F.col("district_code"), F.col("model"), s + 1)
+            p = with_noise(p, draws, F.col("noise_sd"), F.col("var_amp"))
+        y = blended(p, F.month(date))
+        return F.struct(appended(v, y).alias("v"), F.concat(acc["out"], F.array(y)).alias("out"),
                         w.alias("w"))
 
     v0 = F.col("last_values")

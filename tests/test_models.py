@@ -1,4 +1,4 @@
-"""Trained models recover planted signals; saved trees score like MLlib."""
+"""Trained models recover planted signals; saved trees forecast step by step."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def _planted_rows(spark, n=600):
     return spark.createDataFrame(rows, schema)
 
 
-def test_saved_trees_score_like_mllib(spark, scratch):
+def test_saved_trees_recover_the_signal(spark, scratch):
     rows = _planted_rows(spark)
     for name in ["forest", "gbt_fast"]:
         preset = MD.PRESETS[name]
@@ -37,30 +37,30 @@ def test_saved_trees_score_like_mllib(spark, scratch):
         MD.save_tree_model(model, f"{scratch}/{name}", preset)
         loaded, settings = MD.load_tree_model(spark, f"{scratch}/{name}")
         assert settings["noise_sd"] == preset.noise_sd
-        tables = MD.tree_tables(spark, f"{scratch}/{name}")
+        fitted = MD.score_with_model(model, rows).select(MD.PREDICTION).toPandas()
         pdf = MD.score_with_model(loaded, rows).select(
             *MD.model_inputs(loaded), MD.PREDICTION, "rfh").toPandas()
-        x = pdf[MD.model_inputs(loaded)].to_numpy(dtype=float)
-        ours = MD.predict_trees(tables, x)
-        assert np.allclose(ours, pdf[MD.PREDICTION].to_numpy(), atol=1e-9)
+        assert np.allclose(fitted[MD.PREDICTION], pdf[MD.PREDICTION], atol=1e-9)
         # The signal is recovered well above chance.
         y = pdf["rfh"].to_numpy()
         err = np.abs(pdf[MD.PREDICTION].to_numpy() - y).mean()
         assert err < 0.6 * np.abs(y - y.mean()).mean()
 
 
-def test_tree_forecast_matches_stepwise_scoring(spark, scratch):
+def test_tree_forecast_matches_stepwise_scoring(spark):
     rows = _planted_rows(spark, 300)
     preset = MD.PRESETS["gbt_fast"]
     model = MD.fit_tree_model(rows, preset)
-    MD.save_tree_model(model, f"{scratch}/m", preset)
-    tables = MD.tree_tables(spark, f"{scratch}/m")
     st = spark.createDataFrame([("A", [10.0, 20.0], [5.0] * 12, [1.0] * 12)],
                                "district_code string, last_values array<double>, "
                                "month_avg array<double>, month_weight array<double>")
-    out = MD.tree_forecast(st, tables, MD.model_inputs(model), "m", months=3).orderBy("step")
+    out = MD.tree_forecast(st, model, "m", months=3, chained=2).orderBy("step")
     got = [r["yhat"] for r in out.collect()]
-    # Step by step with MLlib itself.
+    noisy = [[r["yhat"] for r in MD.tree_forecast(
+        st, model, "m", months=3, noise_key=key, noise_sd=2.0, var_amp=0.5).orderBy("step").collect()]
+        for key in (1, 1, 2)]
+    assert noisy[0] == noisy[1] != noisy[2] and noisy[0] != got
+    # One month at a time.
     state = [10.0, 20.0]
     for s, expected in enumerate(got):
         month = s + 1
