@@ -32,8 +32,10 @@ def _sorted_rotations(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
             place = np.empty(n, np.int64)
             place[order] = np.arange(n)
             return order, place
-        keys = rank * np.uint64(n) + np.roll(rank, -(sorted_by % n))
-        sorted_by *= 2
+        keys, parts = rank, 3 if n < 1 << 21 else 2  # as many ranks as 64 bits hold
+        for k in range(1, parts):
+            keys = keys * np.uint64(n) + np.roll(rank, -(k * sorted_by % n))
+        sorted_by *= parts
 
 
 def equal_strings(data: np.ndarray, length: int) -> np.ndarray:

@@ -26,6 +26,8 @@ from panelcast.llm.word_hashes import byte_prefixes, mix, powers
 from panelcast.session import ship_package
 
 PIECE = 32
+#: String starts of a text that are looked at together.
+BLOCK = 1 << 14
 #: Bytes that are sorted in one task at a time.
 SHARD_BYTES = 1 << 18
 KEYS = ["key_a", "key_b"]
@@ -37,27 +39,37 @@ def text_keys(text: Column | str = "text") -> dict[str, Column]:
     return {"key_a": F.xxhash64(text), "key_b": F.xxhash64(text, F.lit(1))}
 
 
-def _stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _smallest_pieces(data: np.ndarray, length: int, several: bool) -> tuple[np.ndarray, ...]:
+    """The smallest piece in each string of ``length`` bytes: its hash, its first
+    place and, if ``several``, its last place there (else the first again)."""
+    sums = byte_prefixes(data)
+    pieces = mix((sums[PIECE:] - sums[:-PIECE]) * powers(len(data) + 1)[1][:len(data) + 1 - PIECE])
+    low, width = np.uint64(0xFFFF), length - PIECE + 1  # the low bits hold a place
+    at = np.arange(len(pieces), dtype=np.uint64)
+    high = pieces & ~low
+    first = (sliding_minimum(high | at, width) & low).astype(np.int64)
+    last = (low - (sliding_minimum(high | (low - at), width) & low)).astype(np.int64) \
+        if several else first
+    return pieces[first], first, last
+
+
+def _stretches(data: np.ndarray, length: int, several: bool = False) -> tuple[np.ndarray, ...]:
     """Runs of string starts with the same smallest piece.
 
-    Returns the first start and the end of each run, the hash of its piece, and
-    whether the piece lies at several places of the run.
+    Returns the first start and the end of each run, the hash of its piece, and,
+    if ``several``, whether the piece lies at several places of the run.
     """
     count = len(data) - length + 1
     if count <= 0:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, bool))
-    sums = byte_prefixes(data)
-    pieces = mix((sums[PIECE:] - sums[:-PIECE]) * powers(len(data) + 1)[1][:len(data) + 1 - PIECE])
-    bits = max(20, len(pieces).bit_length())
-    low = np.uint64((1 << bits) - 1)
-    at = np.arange(len(pieces), dtype=np.uint64)
-    width = length - PIECE + 1
-    leftmost = (sliding_minimum(pieces & ~low | at, width) & low).astype(np.int64)
-    rightmost = (low - (sliding_minimum(pieces & ~low | (low - at), width) & low)).astype(np.int64)
-    value = pieces[leftmost]
+    found = []
+    for k in range(0, count, BLOCK):  # blocks stay in the processor's cache
+        value, first, last = _smallest_pieces(data[k:k + BLOCK + length - 1], length, several)
+        found.append((value, first + k, last + k))
+    value, first, last = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
     starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
     ends = np.concatenate([starts[1:], [count]])
-    return starts, ends, value[starts], leftmost[starts] != rightmost[ends - 1]
+    return starts, ends, value[starts], first[starts] != last[ends - 1]
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -73,7 +85,7 @@ def _note(batches: Iterator, length: int) -> Iterator:
         for k in range(0, len(texts), 1000):
             pieces, several, sizes = [], [], []
             for text in texts[k:k + 1000]:
-                _, _, value, many = _stretches(_bytes(text), length)
+                _, _, value, many = _stretches(_bytes(text), length, several=True)
                 value, first, counts = np.unique(value, return_index=True, return_counts=True)
                 pieces.append(value)
                 several.append(many[first] | (counts > 1))
@@ -107,6 +119,7 @@ def _cut_out(batches: Iterator, length: int) -> Iterator:
 def _first_places(length: int):
     """Runs of starts at which a string stands for the first time."""
     def find(regions: pd.DataFrame) -> pd.DataFrame:
+        regions = regions.sort_values(["doc_id", "start"])
         data = np.frombuffer(b"\0".join(regions["region"]), np.uint8)
         sizes = regions["region"].str.len().to_numpy()
         begins = np.cumsum(sizes + 1) - sizes - 1
@@ -115,10 +128,9 @@ def _first_places(length: int):
         offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         group = equal_strings(data, length)[begins[region] + offset]
         doc, start = regions["doc_id"].to_numpy()[region], regions["start"].to_numpy()[region] + offset
-        order = np.lexsort((start, doc, group))
-        first = np.zeros(len(order), bool)
-        first[order] = np.concatenate([[True], group[order][1:] != group[order][:-1]])
-        kept = np.flatnonzero(first)
+        place = np.full(group.max() + 1, -1)
+        place[group[::-1]] = np.arange(len(group))[::-1]  # the first place is written last
+        kept = np.sort(place[place >= 0])
         new = np.concatenate([[True], (np.diff(kept) > 1) | (np.diff(region[kept]) > 0)])
         last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(kept) - 1]])
         return pd.DataFrame({"doc_id": doc[kept[new]], "low": start[kept[new]],
@@ -222,8 +234,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     inner = docs.select(F.struct(*names).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").alias("text"),
                         *(c.alias(n) for n, c in text_keys().items()))
-    valid = F.regexp_replace(F.decode("kept", "UTF-8") if False else F.col("kept").cast("string"),
-                             "�", "")
+    valid = F.regexp_replace(F.col("kept").cast("string"), "�", "")
     out = apply_repeats(inner, find_repeats(docs, length), F.octet_length("text"),
                         {"text": F.col("text")}, {"text": valid}, length)
     return out.select(*(F.col("text") if n == "text" else F.col("row")[n].alias(n) for n in names))
