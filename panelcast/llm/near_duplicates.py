@@ -197,12 +197,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct(),
         "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_with_sets(docs.join(wanted, "doc_id", "left_semi"), shingle_words)
-                  .dropDuplicates(["doc_id"]), "shingle-sets")
+    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # smaller than sets
+    sets = stored(_with_sets(texts, shingle_words), "shingle-sets")
     links = stored(_confirmed(pairs, sets, percent), "confirmed-pairs")
     more = stored(_between_components(posted, sets, connected_components(links), percent),
                   "joining-pairs")
-    copies = real.join(classes.select(*same, F.col("first.doc_id").alias("b")), same).select(
+    copies = real.join(real.groupBy(*same).agg(F.min("doc_id").alias("b")), same).select(
         F.col("doc_id").alias("a"), "b")
     components = connected_components(links.union(more).union(copies))
     found = signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
