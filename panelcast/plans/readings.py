@@ -7,15 +7,32 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import readings as R
 from panelcast.operators import summaries as S
+from panelcast.operators.current_table import merge_lines, read_current
 from panelcast.session import new_output_dir
 from panelcast.sources import tables
-from panelcast.sources.stored import (append_new_files, read_latest_version, read_loads,
-                                      write_version)
+from panelcast.sources.feed_csv import read_feed_csv
+from panelcast.sources.stored import append_new_files, read_loads
+
+#: Session setting with the folder of a stored current-readings table.
+CURRENT_TABLE = "spark.panelcast.currentReadings"
+
+
+def stored_current(spark: SparkSession) -> DataFrame | None:
+    """The readings of the table that the session names, if it names one."""
+    path = spark.conf.get(CURRENT_TABLE, None)
+    if not path:
+        return None
+    table = read_current(spark, path)
+    if table is None:
+        raise ValueError(f"{CURRENT_TABLE} names {path}, which holds no current readings")
+    return table.select(*R.CURRENT_COLUMNS)
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current readings computed from the raw feed (not stored)."""
-    return R.current_readings(tables.observations(spark, tables_dir))
+    """Current readings: the stored ones where the session names their table,
+    else merged from the raw feed."""
+    table = stored_current(spark)
+    return table if table is not None else R.current_readings(tables.observations(spark, tables_dir))
 
 
 def strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,22 +74,22 @@ def ingest_into(raw: DataFrame, typed_path: str, quarantine_path: str) -> DataFr
 
 
 def ingest_observations(spark: SparkSession, tables_dir: str,
-                        output_dir: str | None = None) -> DataFrame:
-    """Typed table of every delivered line, plus a quarantine of bad lines."""
+                        output_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    """Typed table of every delivered line, plus a quarantine of bad lines.
+
+    Lines come from the headed CSV files in ``feed_dir`` if it is given, else
+    from the observations table.
+    """
     out = output_dir or new_output_dir(spark, "ingest")
-    return ingest_into(tables.observations(spark, tables_dir),
-                       f"{out}/typed", f"{out}/quarantine")
+    raw = read_feed_csv(spark, feed_dir) if feed_dir else tables.observations(spark, tables_dir)
+    return ingest_into(raw, f"{out}/typed", f"{out}/quarantine")
 
 
 def upsert_current(raw: DataFrame, table_dir: str) -> DataFrame:
     """Merge delivered lines into the stored current-readings table at
-    ``table_dir`` (a new committed version) and return the current readings."""
-    spark = raw.sparkSession
-    updates = R.current_from_lines(R.typed_lines(raw))
-    previous = read_latest_version(spark, table_dir)
-    merged = updates if previous is None else R.merge_current(previous, updates)
-    write_version(merged, table_dir)
-    return read_latest_version(spark, table_dir).select(*R.CURRENT_COLUMNS)
+    ``table_dir`` and return the current readings."""
+    merge_lines(raw, table_dir)
+    return read_current(raw.sparkSession, table_dir).select(*R.CURRENT_COLUMNS)
 
 
 def current_readings(spark: SparkSession, tables_dir: str,

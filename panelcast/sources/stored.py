@@ -6,7 +6,7 @@ Two patterns, both restart-safe with plain parquet:
   already present (by ``file_id``) are skipped as a whole, so re-running a
   load adds nothing.  Every load has its own folder, which counts only once its
   ``_SUCCESS`` marker exists, so a load that died is loaded again in full.
-* **versioned snapshots** - a table rewritten as a whole at every merge into
+* **versioned snapshots** - a small table rewritten as a whole at every merge into
   ``<path>/version=<n>``.  A version counts only once its ``_SUCCESS`` marker
   exists, so a crash mid-write leaves the previous version current, and a
   replayed merge of the same batch id rewrites the same version.
@@ -87,10 +87,12 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 def read_latest_version(spark: SparkSession, path: str,
                         at_most: int | None = None) -> DataFrame | None:
     """The newest committed version (no newer than ``at_most`` if given)."""
-    found = [v for v in versions(spark, path) if at_most is None or v <= at_most]
-    if not found:
-        return None
-    return spark.read.parquet(f"{path}/version={found[-1]}")
+    names = list_dir(spark, path) if path_exists(spark, path) else []
+    numbers = sorted((int(m.group(1)) for m in map(_VERSION.search, names) if m), reverse=True)
+    for number in numbers:  # newest first, so that old versions cost nothing
+        if (at_most is None or number <= at_most) and committed(spark, f"{path}/version={number}"):
+            return spark.read.parquet(f"{path}/version={number}")
+    return None
 
 
 def write_version(df: DataFrame, path: str, version: int | None = None) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from panelcast.plans import maps as mp
 from panelcast.plans import readings as rd
 
@@ -32,6 +34,22 @@ def test_current_table_remerge_changes_nothing(spark, sf001, scratch):
     assert sorted(os.listdir(scratch))[:2] == ["version=1", "version=2"]
 
 
+def test_jobs_read_the_stored_readings_a_session_names(spark, sf001, scratch):
+    # a year's total, in whole units: the order of a sum moves its last digits
+    jobs = [rd.clean_strict, rd.district_counts, lambda s, d: mp.district_map(
+        s, d, output_dir=False).selectExpr("district_code", "round(total_rfh)")]
+    merged = [_rows(job(spark, sf001)) for job in jobs]
+    rd.current_readings(spark, sf001, table_dir=scratch)
+    spark.conf.set(rd.CURRENT_TABLE, scratch)
+    try:
+        assert [_rows(job(spark, sf001)) for job in jobs] == merged
+        spark.conf.set(rd.CURRENT_TABLE, f"{scratch}/none")
+        with pytest.raises(ValueError):
+            rd.district_totals(spark, sf001)
+    finally:
+        spark.conf.unset(rd.CURRENT_TABLE)
+
+
 def test_map_jobs_write_geojson(spark, sf001, scratch):
     layer = mp.district_map(spark, sf001, output_dir=f"{scratch}/map")
     lines = []

@@ -97,6 +97,9 @@ def test_additive_model_recovers_trend_and_season(spark, scratch):
     loaded, spec2 = MD.load_additive(spark, f"{scratch}/a")
     scored = MD.score_additive(loaded, spec2, series).toPandas()
     assert np.abs(scored["actual"] - scored["predicted"]).max() < 0.05
+    earlier, latest = MD.split_latest(series)
+    assert (earlier.count(), latest.count()) == (192, 48)
+    assert latest.agg(F.min("ds")).first()[0] == dt.date(2016, 1, 1)
 
 
 def test_arima_recovers_planted_coefficient(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as FC
+from panelcast.plans.readings import ingest_observations
 from panelcast.sources import feature_csv
 from panelcast.sources.forecast_csv import write_request_csvs
 from panelcast.sources.stored import (append_new_files, read_latest_version, read_loads,
@@ -105,6 +106,8 @@ def test_feed_csv_reads_lines_in_file_order(spark, scratch):
     from panelcast.operators import readings as R
     from panelcast.sources.feed_csv import read_feed_csv
     lines = read_feed_csv(spark, f"{scratch}/feed")
+    typed = ingest_observations(spark, "", output_dir=f"{scratch}/out", feed_dir=f"{scratch}/feed")
+    assert sorted((r["line_no"], r["rfh"]) for r in typed.collect()) == [(2, 1.5), (3, None)]
     assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
     current = {r["raw_date"]: r["rfh"] for r in R.current_readings(lines).collect()}
     assert current == {"2020-01-01": 1.5, "2020-01-11": None}

@@ -37,6 +37,24 @@ def test_current_readings_stream_survives_restart(spark, scratch):
     assert _rows(SR.stored_current(spark, current)) == _rows(R.current_readings(everything))
 
 
+def test_a_merge_rewrites_only_the_years_it_touches(spark, scratch):
+    import glob
+    import os
+
+    from panelcast.operators.current_table import merge_lines
+    first, revision, _, late = _deliveries(spark)
+    merge_lines(first.unionByName(late), scratch)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/years-*/*/*.parquet")}
+    os.makedirs(f"{scratch}/years-stopped/reading_year=2020")  # left by a stopped merge
+    merge_lines(revision, scratch)
+    written = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/years-*/*/*.parquet")}
+    assert {p.split("/")[-2] for p in written if p not in before} == {"reading_year=2020"}
+    assert {p: written[p] for p in before} == before
+    merge_lines(revision.limit(0), scratch)
+    everything = first.unionByName(late).unionByName(revision)
+    assert _rows(SR.stored_current(spark, scratch)) == _rows(R.current_readings(everything))
+
+
 def test_totals_stream_replaces_revised_values(spark, scratch):
     files = _deliveries(spark)
     landing = f"{scratch}/landing"
