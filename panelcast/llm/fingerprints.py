@@ -131,11 +131,16 @@ def with_next(docs: DataFrame, buckets_per_partition: int = 4) -> DataFrame:
                        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     count = buckets_per_partition * partitions
-    least = rows.agg(F.min("key")).first()[0]
-    # quantiles are keys of the table, so each bucket starts at its bound
-    cuts = rows.approxQuantile("key", [k / count for k in range(1, count)], 0.2 / count) \
-        if least is not None else []
-    bounds = np.array(sorted({int(c) for c in cuts} | {least} - {None}), np.int64)
+    # quantiles are doubles and may lie beside the keys, so they only form ranges
+    cuts = np.unique(rows.approxQuantile("key", [k / count for k in range(1, count)], 0.2 / count))
+
+    @F.pandas_udf("int")
+    def range_of(key: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, key.astype("float64"), side="right")).astype("int32")
+
+    # each bucket starts at the smallest key of a range; empty ranges have none
+    heads = rows.select("key", range_of("key").alias("range")).groupBy("range").agg(F.min("key"))
+    bounds = np.array(sorted(head for _, head in heads.collect()), np.int64)
 
     @F.pandas_udf("int")
     def bucket_of(key: pd.Series) -> pd.Series:
