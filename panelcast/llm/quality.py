@@ -21,6 +21,8 @@ BOILERPLATE = (
     "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content",
     "subscribe to our newsletter", "terms of service", "terms of use", "uses cookies",
 )
+_PHRASE = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
+_WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}'’]*"
 _NOISE = r"#*$%&<>{}\\^~"
 _LINKS = "|»›→•"
 #: Words in a repeated window.
@@ -34,12 +36,22 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
+def _mostly_boilerplate(line: Column) -> Column:
+    """True if known phrases make up more than half of the words."""
+    def outweighs(low: Column) -> Column:
+        rest = F.regexp_replace(low, _PHRASE, " ")
+        return 2 * F.regexp_count(rest, F.lit(_WORD)) < F.regexp_count(low, F.lit(_WORD))
+
+    # most lines hold no phrase and need no counts
+    return let(F.lower(line), lambda low: F.when(low.rlike(_PHRASE), outweighs(low)).otherwise(False))
+
+
 def line_fails(line: Column) -> Column:
     """True for a line that isn't running text.
 
     Punctuation: a symbol or a doubled exclamation mark for every fourth word or
-    more.  Navigation: bars or arrows between most words.  Boilerplate: a known
-    phrase in a line of at most 100 characters.
+    more.  Navigation: bars or arrows between most words.  Boilerplate: known
+    phrases make up most words of a line of at most 100 characters.
     """
     noise = F.regexp_count(line, F.lit(rf"[{_NOISE}]+|!!+|\?\?+"))
     links = F.regexp_count(line, F.lit(f"[{_LINKS}]"))
@@ -47,8 +59,7 @@ def line_fails(line: Column) -> Column:
         (4 * noise >= n_words) & (noise > 0) | (3 * links >= n_words) & (links > 0)))
     # most lines hold no such sign and need no counts
     return (F.when(line.rlike(rf"[{_NOISE}{_LINKS}]|!!|\?\?"), marked).otherwise(False)
-            | F.when(F.length(line) <= 100, F.lower(line).rlike("|".join(BOILERPLATE)))
-            .otherwise(False))
+            | F.when(F.length(line) <= 100, _mostly_boilerplate(line)).otherwise(False))
 
 
 def repeated_words(words: Column) -> Column:
