@@ -1,7 +1,8 @@
 """License scans with ordered signature rules, in DataFrame functions only.
 
-A few words tell whether a text can speak of a license at all; only then is it
-brought to plain words and matched against the rules whose keyword it holds.
+Texts are brought to plain words.  One search for the names of all licenses and
+for the notices tells whether any rule can match; only then is a text matched
+against the rules whose keyword it holds.
 A rule is a regular expression with a label and a priority.  Where one match
 lies inside another, only the outer one counts; of equal ones, that of the rule
 with the higher priority.
@@ -23,9 +24,14 @@ from panelcast.llm.tables import read_documents
 #: What stands between words; a word is a run of digits, ASCII letters and
 #: characters beyond ASCII.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Every text that a rule can match holds one of these, in any case of letters.
-GATE = ("licens", "licenc", "copyright", "copyleft", "public domain", "warranty", "permission",
-        "gpl", "creative commons", "cc0", "all rights reserved")
+#: A text that holds one of these speaks of licenses.
+CONTEXT = ("licens", "licenc", "copyright", "copyleft", "public domain", "warranty", "permission",
+           "gpl", "creative commons", "cc0", "all rights reserved")
+#: Keywords of names that programs, bodies or common things have too: "python 3"
+#: means a license only in a text that speaks of licenses.
+SHARED_NAMES = ("apache", "artistic", "boost", "bsd", "eclipse", "elastic", "expat", "isc", "mit",
+                "ncsa", "openssl", "php", "postgresql", "python", "ruby", "sleepycat", "unicode",
+                "vim", "w3c", "zlib")
 
 #: Phrases that count by themselves, whatever the rules find around them.
 BASE = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -51,7 +57,7 @@ NAMES = (
     ("cc-by-nd", "cc by nd", "cc by nd"),
     ("cc-by-sa", "cc by sa", "cc by sa"),
     ("cc-by", "attribution", "creative commons attribution"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial"),
+    ("cc-by-nc", "commercial", "creative commons attribution non ?commercial"),
     ("cc-by-sa", "share", "creative commons attribution share ?alike"),
     ("cc-by-nd", "deriv", "creative commons attribution no ?deriv(?:ative)?s"),
     ("cddl", "distribution", "common development and distribution"),
@@ -101,13 +107,16 @@ NAMES = (
 )
 _LICENSE = "(?: public)?(?: licen[sc]es?)?"
 _VERSION = "(?: version| v)?(?: v?[0-9]+){1,2}(?: (?:international|unported|generic))?"
+_GRANT = ("(?:licen[sc]ed|released|distributed|published|available|provided|covered)"
+          "(?: [^ ]+){0,3} %s(?: the)?(?: terms of(?: the)?)? {name}"
+          + _LICENSE + "(?:" + _VERSION + ")?")
+_NUMBERED = "{name}" + _LICENSE + _VERSION
 #: Priority, confidence, and the sentence around a name.
 FORMS = (
-    (1, 1.0, "(?:licen[sc]ed|released|distributed|published|available|provided|covered)"
-             "(?: [^ ]+){0,3} (?:under|by)(?: the)?(?: terms of(?: the)?)? {name}"
-             + _LICENSE + "(?:" + _VERSION + ")?"),
+    (1, 1.0, _GRANT % "under"),
+    (1, 1.0, _GRANT % "by"),
     (2, 0.9, "spdx licen[sc]e identifier {name}(?:" + _VERSION + ")?"),
-    (3, 0.8, "{name}" + _LICENSE + _VERSION),
+    (3, 0.8, _NUMBERED),
     (4, 0.7, "{name} licen[sc]es?"),
 )
 #: Label, keyword, confidence, and text that is a notice without a name.
@@ -131,25 +140,27 @@ class Rule:
     pattern: str
     priority: int
     confidence: float
+    #: What every match holds from the start of a word on; the whole pattern if empty.
+    name: str = ""
+    #: Whether the rule counts only in texts that speak of licenses.
+    in_context: bool = False
 
 
 def signature_rules() -> list[Rule]:
     """All rules, the most telling first: each form around each name, and the
     notices.  Patterns match whole words between single spaces."""
-    rules = [Rule(label, keyword, form.replace("{name}", name), priority, confidence)
+    def in_context(form: str, keyword: str) -> bool:
+        # "published by mit" and "python 3" seldom mean a license
+        return form == _GRANT % "by" or form == _NUMBERED and keyword in SHARED_NAMES
+
+    rules = [Rule(label, keyword, form.replace("{name}", name), priority, confidence, name,
+                  in_context(form, keyword))
              for (priority, confidence, form), (label, keyword, name) in product(FORMS, NAMES)]
     rules += [Rule(label, keyword, text, 0, confidence)
               for label, keyword, confidence, text in NOTICES]
     return sorted(rules, key=lambda r: r.priority)
 
 
-def _count_words(text: Column) -> Column:
-    """The number of words; a text may begin and end between words."""
-    return F.when(text == "", 0).otherwise(let(F.split(text, NOT_WORD), lambda parts: (
-        F.size(parts) - (F.get(parts, F.lit(0)) == "").cast("int")
-        - (F.get(parts, F.size(parts) - 1) == "").cast("int"))))
-
-
 def _plain(text: Column) -> Column:
     """Lower-case words, each with a space before it, and a space at the end."""
     words = F.btrim(F.regexp_replace(text, NOT_WORD, " "), F.lit(" "))
@@ -157,6 +168,10 @@ def _plain(text: Column) -> Column:
     return F.concat(F.lit(" "), lower, F.lit(" "))
 
 
+def _count_words(plain: Column) -> Column:
+    return F.when(plain == "  ", 0).otherwise(_spaces(plain) - 1)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -173,7 +188,8 @@ def _matches(plain: Column, rules: Column) -> Column:
                 _spaces(F.get(between, k)).alias("gap"))))
 
     return F.flatten(F.transform(
-        F.filter(rules, lambda r: F.contains(plain, r["keyword"])), of_rule))
+        let(reduce(or_, (F.contains(plain, F.lit(c)) for c in CONTEXT)), lambda speaks: F.filter(
+            rules, lambda r: F.contains(plain, r["keyword"]) & (speaks | ~r["in_context"]))), of_rule))
 
 
 def _chosen(rules: list[Rule], field: str) -> Column:
@@ -195,14 +211,14 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     base = [Rule(label, "license", phrase, 9, 0.5) for label, phrase in BASE]
     every = base + rules
     table = F.array(*(F.struct(F.lit(k).alias("number"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern")) for k, r in enumerate(every)))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    scanned = docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"),
-        _count_words(text).cast("long").alias("n_words"),
-        F.when(let(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(g))
-                                                           for g in GATE))),
-               let(_plain(text), lambda plain: _matches(plain, table))).alias("found"))
+                               F.lit(r.pattern).alias("pattern"),
+                               F.lit(r.in_context).alias("in_context")) for k, r in enumerate(every)))
+    gate = " (?:" + "|".join(dict.fromkeys(r.name or r.pattern for r in every)) + ")(?= )"
+    scanned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), let(
+        _plain(F.coalesce(F.col("text"), F.lit(""))), lambda plain: F.struct(
+            _count_words(plain).cast("long").alias("n_words"),
+            F.when(plain.rlike(gate), _matches(plain, table)).alias("found"))).alias("scan")).select(
+                "doc_id", "row", "scan.*")
     # one short row for each match, or for a document without any
     rows = scanned.repartition("row").select(
         "doc_id", "row", "n_words", F.explode_outer("found").alias("m")).select(
