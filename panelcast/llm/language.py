@@ -170,8 +170,8 @@ def has_letter(text: str | Column = "text") -> Column:
 
 
 def training_sample(labelled: DataFrame, per_language: int = 600) -> tuple[list[str], list[str]]:
-    """Passages of up to 4 spans from at most ``per_language`` documents of each
-    language, chosen by a hash of their text.  This bound holds the sample small
+    """Passages of up to 4 spans from at most ``per_language`` different texts of
+    each language, chosen by a hash of the text.  This bound holds the sample small
     on any input."""
     length = 4 * SPAN
     digest = F.xxhash64("text")
@@ -179,6 +179,7 @@ def training_sample(labelled: DataFrame, per_language: int = 600) -> tuple[list[
     chosen = (labelled.where(F.col("lang").isNotNull() & has_letter())
               .select("lang", digest.alias("digest"),
                       F.col("text").substr(start.cast("int"), F.lit(length)).alias("passage"))
+              .dropDuplicates(["lang", "digest"])  # copies would fill the sample with one passage
               .withColumn("n", F.row_number().over(
                   Window.partitionBy("lang").orderBy("digest", "passage")))
               .where(F.col("n") <= per_language))
