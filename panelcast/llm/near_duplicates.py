@@ -37,7 +37,7 @@ BLOCK = 1000
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**63, (COORDINATES, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNED = "doc_id long, n_shingles long, set_key long, set_check long, signature binary"
+_SIGNED = "doc_id long, text_key long, n_shingles long, set_key long, set_check long, signature binary"
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -55,19 +55,19 @@ def _signature(shingles: np.ndarray, step: int = 4096) -> np.ndarray:
 
 def _sign(batches: Iterator, size: int) -> Iterator:
     for batch in batches:
-        ids, texts = (c.to_pylist() for c in batch.columns)
+        ids, keys, texts = (c.to_pylist() for c in batch.columns)
         for first, group in groups_of_texts(texts, lower=True):
             out = []
-            for doc, words in zip(ids[first:], group):
+            for doc, text_key, words in zip(ids[first:], keys[first:], group):
                 found = _shingles(words, size)
                 key = found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)
-                out.append((doc, len(found), *(int(k.astype(np.int64)) for k in key),
+                out.append((doc, text_key, len(found), *(int(k.astype(np.int64)) for k in key),
                             _signature(found).astype("<u4").tobytes()))
             yield arrow_rows(out, _SIGNED)
 
 
-def _with_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and the full shingle set of each document."""
+def _with_sets(texts: DataFrame, size: int) -> DataFrame:
+    """set_id and the full shingle set of each text."""
     import pyarrow as pa
 
     def run(batches: Iterator) -> Iterator:
@@ -77,33 +77,33 @@ def _with_sets(docs: DataFrame, size: int) -> DataFrame:
                 sets = [_shingles(w, size).view(np.int64) for w in group]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first:first + len(sets)], pa.int64()),
-                     pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+                     pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>")
+    return texts.mapInArrow(run, "set_id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
 def _prefix_postings(first: DataFrame) -> DataFrame:
-    """doc_id under (coordinate, value), for the rarest values of each document."""
+    """set_id under (coordinate, value), for the rarest values of each set."""
     place = ["coordinate", "value"]
-    posted = stored(first.select("doc_id", F.posexplode(F.transform(
+    posted = stored(first.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES - 1)),
         lambda k: F.conv(F.hex(F.substring("signature", 4 * k + 1, F.lit(4))), 16, 10).cast("long")
     )).alias(*place)), "postings")
     shared = posted.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1")
-    of_doc = Window.partitionBy("doc_id")
+    of_doc = Window.partitionBy("set_id")
     ranked = posted.join(shared, place).withColumns({
         "alone": COORDINATES - F.count("*").over(of_doc),
         "rank": F.row_number().over(of_doc.orderBy("n", *place))})
-    return stored(ranked.where(F.col("rank") + F.col("alone") <= PREFIX).select("doc_id", *place),
+    return stored(ranked.where(F.col("rank") + F.col("alone") <= PREFIX).select("set_id", *place),
                   "prefix-postings")
 
 
@@ -127,8 +127,8 @@ def _join_components(percent: int):
     def compare(key, members: pd.DataFrame) -> pd.DataFrame:
         sides = [members[members["block"] == b] for b in key[1:]]
         sets = [list(s["shingles"]) for s in sides]
-        ids = [s["doc_id"].to_numpy() for s in sides]
-        label = dict(zip(members["doc_id"], members["component"]))
+        ids = [s["set_id"].to_numpy() for s in sides]
+        label = dict(zip(members["set_id"], members["component"]))
         parts = np.array([label[d] for d in ids[1]])
         common = _common_counts(*sets)
         sizes = [np.array([len(x) for x in side], np.float32) for side in sets]
@@ -149,23 +149,31 @@ def _between_components(posted: DataFrame, sets: DataFrame, components: DataFram
                         percent: int) -> DataFrame:
     """Links that the comparisons with the ends of each list have not found."""
     place = ["coordinate", "value"]
-    known = posted.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    known = posted.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
     mixed = known.groupBy(*place).agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("group"), F.min("component").alias("low"),
+        F.count("*").alias("n"), F.min("set_id").alias("group"), F.min("component").alias("low"),
         F.max("component").alias("high")).where("low < high and n > 2")
     members = stored(known.join(mixed.select(*place, "group"), place).select(
-        "group", "doc_id", "component").distinct(), "mixed-groups")
+        "group", "set_id", "component").distinct(), "mixed-groups")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     paired = members.join(sizes, "group").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
             "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-            "block", "doc_id", "component")
-    return paired.join(sets, "doc_id").groupBy("group", "left", "right").applyInPandas(
+            "block", "set_id", "component")
+    return paired.join(sets, "set_id").groupBy("group", "left", "right").applyInPandas(
         _join_components(percent), "a long, b long")
 
 
+def _between_documents(links: DataFrame, first: DataFrame) -> DataFrame:
+    """Links between sets as links between the documents that have them."""
+    for side in ("a", "b"):
+        links = links.join(first.select(F.col("set_id").alias(side), F.col("doc_id").alias(
+            f"doc_{side}")), side)
+    return links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).where("a != b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -181,30 +189,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ignored; an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64("text").alias("text_key"), "text")
     signed = stored(docs.mapInArrow(lambda it: _sign(it, shingle_words), _SIGNED), "signatures")
     same = ["n_shingles", "set_key", "set_check"]
     real = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = real.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    first = stored(classes.select("first.*"), "distinct-sets")
+    classes = real.groupBy(*same).agg(
+        F.min(F.struct("doc_id", "text_key", "signature")).alias("first"))
+    # a doc_id may have several texts, so sets have numbers of their own
+    first = stored(classes.select(F.monotonically_increasing_id().alias("set_id"), "first.*"),
+                   "distinct-sets")
 
     posted = _prefix_postings(first)
     lists = posted.groupBy("coordinate", "value").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+        F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high")
     ).where("n > 1").drop("n")
     pairs = stored(posted.join(lists, ["coordinate", "value"]).select(
-        "doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id != end").select(
-            F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct(),
+        "set_id", F.explode(F.array("low", "high")).alias("end")).where("set_id != end").select(
+            F.least("set_id", "end").alias("a"), F.greatest("set_id", "end").alias("b")).distinct(),
         "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # smaller than sets
-    sets = stored(_with_sets(texts, shingle_words), "shingle-sets")
+    in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = first.join(in_pairs, "set_id", "left_semi").select("set_id", "doc_id", "text_key")
+    texts = docs.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    sets = stored(_with_sets(texts.select("set_id", "text"), shingle_words),  # texts are smaller
+                  "shingle-sets")
     links = stored(_confirmed(pairs, sets, percent), "confirmed-pairs")
     more = stored(_between_components(posted, sets, connected_components(links), percent),
                   "joining-pairs")
     copies = real.join(real.groupBy(*same).agg(F.min("doc_id").alias("b")), same).select(
         F.col("doc_id").alias("a"), "b")
-    components = connected_components(links.union(more).union(copies))
+    components = connected_components(
+        _between_documents(links.union(more), first).union(copies))
     found = signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.common_prefixes import equal_strings
@@ -96,19 +96,19 @@ def _note(batches: Iterator, length: int) -> Iterator:
                  pa.array(np.concatenate(several))], names=["piece", "text_key", "several"])
 
 
-_REGIONS = "piece long, region binary, doc_id long, start long"
+_REGIONS = "piece long, region binary, doc_id long, text_no int, start long"
 
 
 def _cut_out(batches: Iterator, length: int) -> Iterator:
     """The stretches of each text whose piece recurs."""
     for batch in batches:
         out = []
-        for doc, text, recurring in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, number, text, recurring in zip(*(c.to_pylist() for c in batch.columns)):
             data = _bytes(text)
             raw = data.tobytes()
             starts, ends, value, _ = _stretches(data, length)
             known = np.isin(value, np.array(recurring, np.int64).view(np.uint64))
-            out += [(piece, raw[a:b + length - 1], doc, a) for piece, a, b in zip(
+            out += [(piece, raw[a:b + length - 1], doc, number, a) for piece, a, b in zip(
                 value[known].view(np.int64).tolist(), starts[known].tolist(), ends[known].tolist())]
             if len(out) > 20_000:
                 yield arrow_rows(out, _REGIONS)
@@ -117,9 +117,10 @@ def _cut_out(batches: Iterator, length: int) -> Iterator:
 
 
 def _first_places(length: int):
-    """Runs of starts at which a string stands for the first time."""
+    """Runs of starts at which a string stands for the first time, in each text of
+    the smallest doc_id that has it."""
     def find(regions: pd.DataFrame) -> pd.DataFrame:
-        regions = regions.sort_values(["doc_id", "start"])
+        regions = regions.sort_values(["doc_id", "text_no", "start"])
         data = np.frombuffer(b"\0".join(regions["region"]), np.uint8)
         sizes = regions["region"].str.len().to_numpy()
         begins = np.cumsum(sizes + 1) - sizes - 1
@@ -130,10 +131,13 @@ def _first_places(length: int):
         doc, start = regions["doc_id"].to_numpy()[region], regions["start"].to_numpy()[region] + offset
         place = np.full(group.max() + 1, -1)
         place[group[::-1]] = np.arange(len(group))[::-1]  # the first place is written last
-        kept = np.sort(place[place >= 0])
+        number, first = regions["text_no"].to_numpy(np.int64)[region], place[group]
+        others = np.flatnonzero((doc == doc[first]) & (number != number[first]))
+        _, at = np.unique(group[others] * (number.max() + 1) + number[others], return_index=True)
+        kept = np.sort(np.concatenate([place[place >= 0], others[at]]))
         new = np.concatenate([[True], (np.diff(kept) > 1) | (np.diff(region[kept]) > 0)])
         last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(kept) - 1]])
-        return pd.DataFrame({"doc_id": doc[kept[new]], "low": start[kept[new]],
+        return pd.DataFrame({"doc_id": doc[kept[new]], "text_no": number[kept[new]], "low": start[kept[new]],
                              "high": start[kept[last]] + 1})
 
     return find
@@ -184,19 +188,22 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         F.max("several").alias("several")).where("low < high or several").select("piece")
     by_text = noted.join(recurring, "piece").groupBy(F.col("text_key").alias("key_a")).agg(
         F.collect_set("piece").alias("recurring"))
-    shared = stored(keyed.join(first.join(by_text, "key_a"), [*KEYS, "doc_id"])
-                    .select("doc_id", *KEYS, "text", "recurring"), "texts-with-pieces")
-
-    regions = stored(shared.select("doc_id", "text", "recurring").mapInArrow(
-        lambda it: _cut_out(it, length), _REGIONS).groupBy("piece", "region").agg(
-            F.min(F.struct("doc_id", "start")).alias("place")).select("piece", "region", "place.*"),
-        "regions")
+    # most doc_ids have one text; the places of further ones are kept apart by number
+    numbered = first.withColumn("text_no", F.row_number().over(
+        Window.partitionBy("doc_id").orderBy(*KEYS)) - 1)
+    shared = stored(keyed.join(numbered.join(by_text, "key_a"), [*KEYS, "doc_id"])
+                    .select("doc_id", "text_no", *KEYS, "text", "recurring"), "texts-with-pieces")
+
+    regions = stored(shared.select("doc_id", "text_no", "text", "recurring").mapInArrow(
+        lambda it: _cut_out(it, length), _REGIONS).groupBy("piece", "region", "text_no").agg(
+            F.min(F.struct("doc_id", "start")).alias("place")).select(
+                "piece", "region", "text_no", "place.*"), "regions")
     total = regions.agg(F.sum(F.length("region"))).first()[0] or 0
     shards = 1 + total // SHARD_BYTES
     firsts = regions.groupBy(F.pmod(F.xxhash64("piece"), F.lit(shards)).alias("shard")).applyInPandas(
-        _first_places(length), "doc_id long, low long, high long")
-    by_doc = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("firsts"))
-    cut = stored(shared.join(by_doc, "doc_id", "left").select(*KEYS, "text", "recurring", "firsts")
+        _first_places(length), "doc_id long, text_no int, low long, high long")
+    by_text = firsts.groupBy("doc_id", "text_no").agg(F.collect_list(F.struct("low", "high")).alias("firsts"))
+    cut = stored(shared.join(by_text, ["doc_id", "text_no"], "left").select(*KEYS, "text", "recurring", "firsts")
                  .mapInArrow(lambda it: _remove(it, length), _CUT).dropDuplicates(KEYS), "cut-texts")
     return first.withColumnRenamed("doc_id", "first_id").join(cut, KEYS, "left")
 

@@ -71,7 +71,7 @@ def _locate(batches: Iterator, window: int) -> Iterator:
     import ahocorasick
 
     for batch in batches:
-        ids, texts, recurring = (c.to_pylist() for c in batch.columns)
+        ids, keys, texts, recurring = (c.to_pylist() for c in batch.columns)
         for first, group in groups_of_texts(texts, size=1 << 22):
             automaton, lines = ahocorasick.Automaton(), []
             for words, known in zip(group, recurring[first:]):
@@ -82,7 +82,7 @@ def _locate(batches: Iterator, window: int) -> Iterator:
                 for p in places.tolist():
                     automaton.add_word(line[p:p + PHRASE], PHRASE)
             automaton.make_automaton()
-            for doc, words, line in zip(ids[first:], group, lines):
+            for doc, key, words, line in zip(ids[first:], keys[first:], group, lines):
                 ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
                 last = len(words) - window
                 # a window holds the phrase if it starts up to here and ends after it
@@ -94,7 +94,8 @@ def _locate(batches: Iterator, window: int) -> Iterator:
                 import pyarrow as pa
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), doc)),
-                     pa.array(starts.astype(np.int32))], names=["window", "doc_id", "start"])
+                     pa.array(np.full(len(starts), key)), pa.array(starts.astype(np.int32))],
+                    names=["window", "doc_id", "key_a", "start"])
 
 
 _CUT = "key_a long, key_b long, n_removed long, kept_text string"
@@ -143,13 +144,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     wanted = first.join(by_text, "key_a")
     shared = stored(keyed.join(wanted, [*keys, "doc_id"]), "texts-with-phrases")
 
-    windows = stored(shared.select("doc_id", "text", "recurring").mapInArrow(
-        lambda it: _locate(it, window), "window long, doc_id long, start int"), "windows")
+    windows = stored(shared.select("doc_id", "key_a", "text", "recurring").mapInArrow(
+        lambda it: _locate(it, window), "window long, doc_id long, key_a long, start int"), "windows")
     earliest = windows.groupBy("window").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    late = windows.join(earliest, "window").where("doc_id > low").groupBy("doc_id").agg(
+    # a doc_id may have several texts, each with places of its own
+    late = windows.join(earliest, "window").where("doc_id > low").groupBy("doc_id", "key_a").agg(
         F.collect_list("start").alias("starts"))
-    cut = stored(shared.select("doc_id", *keys, "text").join(late, "doc_id")
+    cut = stored(shared.select("doc_id", *keys, "text").join(late, ["doc_id", "key_a"])
                  .select(*keys, "text", "starts").mapInArrow(lambda it: _remove(it, window), _CUT)
                  .dropDuplicates(keys), "cut-texts")
 

@@ -78,6 +78,36 @@ def test_groups_are_the_components_of_all_similar_pairs(spark):
     assert len(set(group)) < len(texts)
 
 
+def test_one_id_with_a_long_and_a_short_text(spark):
+    words = [f"w{k}x" for k in range(1000)]
+
+    def text(*spans: tuple[int, int]) -> str:
+        return " ".join(w for a, b in spans for w in words[a:b])
+
+    # id 2 has three texts: two hold passages of earlier ids, two share one of their own
+    rows = [(0, text((0, 60))), (1, text((100, 160))),
+            (2, text((300, 500), (0, 60), (600, 660))), (2, text((100, 160), (500, 510), (600, 660))),
+            (2, text((700, 760))), (3, text((600, 660), (800, 805)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [*rows[:2], (2, text((300, 500), (600, 660))), (2, text((500, 510), (600, 660))), rows[4],
+            (3, text((800, 805)))]
+    got = remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in got) == sorted(want)
+    # byte strings may take the blank or the letter beside a passage along
+    left = sorted((r.doc_id, " ".join(w for w in r.text.split() if w in words))
+                  for r in remove_repeats(docs).collect())
+    assert left == sorted(want)
+
+
+def test_links_of_every_text_of_an_id_count(spark):
+    words = [f"w{k}" for k in range(1000)]
+    texts = [" ".join(words[a:a + 100]) for a in (0, 200, 400, 600)]
+    # id 5 has four texts, each nearly that of another id
+    rows = [(5, t) for t in texts] + [(k, t + " end") for k, t in enumerate(texts, 1)] + [(9, "alone")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {*((k, 1) for k in range(1, 6)), (9, 9)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = documents(spark, made_up_texts(10), odd=True)
     for operator in (remove_repeated_passages, remove_repeats, near_duplicate_groups):
