@@ -1,64 +1,49 @@
-"""The stored table of current readings, kept in yearly parts.
+"""The stored table of current readings, partitioned by year.
 
-A merge reads and rewrites only the years that its lines fall in; all other
-years keep their files.  Which folder holds a year is written down in a small
-versioned list, and a merge counts once that list is committed, so a stopped
-merge leaves the table as it was.
+A merge reads and rewrites only the years that its lines fall in.  Merging is a
+maximum over the arrival of lines, so repeating a merge, after a stop or because a
+stream replays a batch, gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import readings as R
-from panelcast.sources.stored import read_latest_version, write_version
+from panelcast.session import checkpointed
+from panelcast.sources.stored import path_exists, read_stored, replace_partitions
 from panelcast.sources.tables import OBSERVATIONS
 
 YEAR = "reading_year"
 
 
-def _read_parts(spark: SparkSession, table_dir: str, parts: dict[int | None, str]) -> DataFrame:
-    schema = R.current_from_lines(R.typed_lines(spark.createDataFrame([], OBSERVATIONS))).schema
-    paths = [f"{table_dir}/{folder}/{YEAR}="
-             f"{'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
-             for year, folder in parts.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def _parts(spark: SparkSession, table_dir: str, at_most: int | None) -> dict | None:
-    """The folder of each year; the list has one row a year, however many readings."""
-    listed = read_latest_version(spark, table_dir, at_most)
-    return None if listed is None else {r["year"]: r["folder"] for r in listed.collect()}
+def _by_year(readings: DataFrame) -> DataFrame:
+    return readings.withColumn(YEAR, F.year("date"))
 
 
-def read_current(spark: SparkSession, table_dir: str, at_most: int | None = None) -> DataFrame | None:
-    """The stored readings (no newer than version ``at_most`` if given); None before
-    the first merge."""
-    parts = _parts(spark, table_dir, at_most)
-    return None if parts is None else _read_parts(spark, table_dir, parts)
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored readings; None before the first merge."""
+    if not path_exists(spark, table_dir):
+        return None
+    no_lines = R.typed_lines(spark.createDataFrame([], OBSERVATIONS))
+    return read_stored(spark, table_dir, _by_year(R.current_from_lines(no_lines)).schema)
 
 
-def merge_lines(raw: DataFrame, table_dir: str, batch_id: int | None = None) -> None:
+def merge_lines(raw: DataFrame, table_dir: str) -> None:
     """Merge delivered lines into the table at ``table_dir``.
 
-    With a ``batch_id`` the result is version ``batch_id + 1`` and builds on the
-    versions before it, so a replayed batch gives the same table.
+    The merged years are stored before any file of the table is replaced.  A stop
+    while Spark moves the finished files into place can leave a year out; merging
+    the feed once more restores it.
     """
-    spark = raw.sparkSession
-    lines = R.typed_lines(raw)
-    years = [r[0] for r in lines.select(F.year("date")).distinct().collect()]
-    parts = _parts(spark, table_dir, batch_id) or {}
-    merged = R.merge_current(
-        _read_parts(spark, table_dir, {y: parts[y] for y in years if y in parts}),
-        R.current_from_lines(lines))
-    if years:
-        folder = f"years-{uuid.uuid4().hex[:12]}"
-        # large years are split over tasks and small ones share a task
-        (merged.withColumn(YEAR, F.year("date")).hint("rebalance", F.col(YEAR))
-         .write.partitionBy(YEAR).parquet(f"{table_dir}/{folder}"))
-        parts |= dict.fromkeys(years, folder)
-    listed = spark.createDataFrame(list(parts.items()), "year int, folder string").coalesce(1)
-    write_version(listed, table_dir, None if batch_id is None else batch_id + 1)
+    merged = checkpointed(_by_year(R.current_from_lines(R.typed_lines(raw))))
+    stored = read_current(raw.sparkSession, table_dir)
+    if stored is not None:
+        years = [r[0] for r in merged.select(YEAR).distinct().collect()]
+        touched = F.col(YEAR).isin([y for y in years if y is not None])
+        if None in years:
+            touched = F.coalesce(touched, F.lit(True))
+        merged = checkpointed(_by_year(R.merge_current(stored.filter(touched), merged)))
+    # large years are split over tasks and small ones share a task
+    replace_partitions(merged.hint("rebalance", F.col(YEAR)), table_dir, YEAR)

@@ -212,3 +212,11 @@ def attach_district_names(strict: DataFrame, districts: DataFrame) -> DataFrame:
     names = districts.select("district_code", "district_name")
     return strict.join(names, "district_code", "left").select(
         "district_code", "date", "station_id", "rfh", "district_name")
+
+
+def with_feed_names(lines: DataFrame, districts: DataFrame) -> DataFrame:
+    """Feed lines with their boundary's name where their file has no names at all
+    (``has_names`` is false)."""
+    names = districts.select(F.col("district_code").alias("adm2_pcode"), "district_name")
+    own = F.when(F.col("has_names"), F.col("adm2_en")).otherwise(F.col("district_name"))
+    return lines.join(names, "adm2_pcode", "left").withColumn("adm2_en", own).drop("district_name", "has_names")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from panelcast.operators import readings as R
 from panelcast.operators import summaries as S
 from panelcast.operators.current_table import merge_lines, read_current
-from panelcast.session import new_output_dir
+from panelcast.session import checkpointed, new_output_dir
 from panelcast.sources import tables
 from panelcast.sources.feed_csv import read_feed_csv
-from panelcast.sources.stored import append_new_files, read_loads
+from panelcast.sources.stored import append_new_lines, read_stored
 
 #: Session setting with the folder of a stored current-readings table.
 CURRENT_TABLE = "spark.panelcast.currentReadings"
@@ -53,36 +53,49 @@ def value_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------
 
 def ingest_into(raw: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
-    """Append the not-yet-ingested files of ``raw`` to the typed table and the
+    """Append the not-yet-ingested lines of ``raw`` to the typed table and the
     quarantine; return the typed table.
 
     The typed table is partitioned by the year of the reading's date; lines
-    without a valid date land in the NULL partition.  A delivered file is
-    immutable, so files already present are skipped as a whole and re-running
-    over the same files adds no rows.
+    without a valid date land in the NULL partition.  Re-running over the same
+    files adds no rows.
     """
     spark = raw.sparkSession
     lines = R.distinct_lines(raw)
     typed = lines.select(*R.INGEST_COLUMNS).withColumn("year", F.year("date"))
-    append_new_files(typed, typed_path, partition_by=["year"])
+    append_new_lines(typed, typed_path, partition_by=["year"])
     bad = (lines.filter(~F.col("date_ok") | ~F.col("rfh_ok"))
            .select("file_id", "line_no", "received_at", "district_code",
                    F.col("raw_date_text").alias("raw_date"), "raw_rfh",
                    "date_ok", "rfh_ok"))
-    append_new_files(bad, quarantine_path)
-    return read_loads(spark, typed_path, typed.schema).select(*R.INGEST_COLUMNS)
+    append_new_lines(bad, quarantine_path)
+    return read_stored(spark, typed_path, typed.schema).select(*R.INGEST_COLUMNS)
 
 
 def ingest_observations(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
     """Typed table of every delivered line, plus a quarantine of bad lines.
 
-    Lines come from the headed CSV files in ``feed_dir`` if it is given, else
-    from the observations table.
+    Lines come from the headed CSV files in ``feed_dir`` if it is given (see
+    :func:`ingest_feed`), else from the observations table.
     """
+    if feed_dir:
+        return ingest_feed(spark, feed_dir, tables.districts(spark, tables_dir), output_dir)
     out = output_dir or new_output_dir(spark, "ingest")
-    raw = read_feed_csv(spark, feed_dir) if feed_dir else tables.observations(spark, tables_dir)
-    return ingest_into(raw, f"{out}/typed", f"{out}/quarantine")
+    return ingest_into(tables.observations(spark, tables_dir), f"{out}/typed", f"{out}/quarantine")
+
+
+def ingest_feed(spark: SparkSession, feed_dir: str, districts: DataFrame,
+                output_dir: str | None = None) -> DataFrame:
+    """Typed table and quarantine from a folder of delivered, headed CSV files.
+
+    Columns are found by name in each file's own header.  Lines of files without
+    district names get the name of their code's boundary; files with a name column
+    keep what they say, missing names too.
+    """
+    out = output_dir or new_output_dir(spark, "ingest")
+    lines = checkpointed(R.with_feed_names(read_feed_csv(spark, feed_dir), districts))
+    return ingest_into(lines, f"{out}/typed", f"{out}/quarantine")
 
 
 def upsert_current(raw: DataFrame, table_dir: str) -> DataFrame:

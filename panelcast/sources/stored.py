@@ -1,105 +1,48 @@
-"""Stored tables that jobs update: append-once file loads and versioned snapshots.
+"""Stored tables that jobs update: partitioned parquet folders on any file system.
 
-Two patterns, both restart-safe with plain parquet:
+Two kinds of update, both safe to run again:
 
-* **append_new_files** - an append-only table of delivered files.  Files
-  already present (by ``file_id``) are skipped as a whole, so re-running a
-  load adds nothing.  Every load has its own folder, which counts only once its
-  ``_SUCCESS`` marker exists, so a load that died is loaded again in full.
-* **versioned snapshots** - a small table rewritten as a whole at every merge into
-  ``<path>/version=<n>``.  A version counts only once its ``_SUCCESS`` marker
-  exists, so a crash mid-write leaves the previous version current, and a
-  replayed merge of the same batch id rewrites the same version.
+* :func:`append_new_lines` adds the lines of a delivery that the table doesn't have
+  yet, so a repeated load adds nothing and one after a stop adds the rest;
+* :func:`replace_partitions` rewrites the partitions that its rows fall in and leaves
+  all others alone (Spark's dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
-import re
-import time
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"version=(\d+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+LINE = ["file_id", "line_no"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder on any Hadoop file system."""
-    fs, p, _ = _fs(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(p)]
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True once a Spark write to ``path`` has committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The committed loads of an append-only table; no rows before the first."""
-    names = list_dir(spark, path) if path_exists(spark, path) else []
-    loads = [f"{path}/{name}" for name in names if name.startswith("load-")]
-    tables = [spark.read.schema(schema).parquet(p) for p in loads if committed(spark, p)]
-    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], schema))
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``; no rows before its first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def append_new_files(rows: DataFrame, path: str, key: str = "file_id",
-                     partition_by: list[str] | None = None) -> None:
-    """Append the rows of files not yet in the table at ``path``.
+def append_new_lines(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append the delivered lines that the table at ``path`` doesn't hold.
 
-    Each load has a folder of its own, which counts once it is committed as a
-    whole; what a stopped load leaves behind is never read.  The set of loaded
-    file ids is one row per file, far smaller than the lines; the planner
-    broadcasts it when it is small and shuffles otherwise.
+    Only lines of files that are delivered again are compared one by one.
     """
-    loaded = read_loads(rows.sparkSession, path, rows.schema).select(key).distinct()
-    writer = rows.join(loaded, key, "left_anti").write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a versioned table, ascending."""
-    if not path_exists(spark, path):
-        return []
-    fs, p, _ = _fs(spark, path)
-    found = []
-    for status in fs.listStatus(p):
-        m = _VERSION.search(status.getPath().getName())
-        if m and committed(spark, status.getPath().toString()):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
+    stored = read_stored(rows.sparkSession, path, rows.schema)
+    known = stored.select(*LINE).join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    (rows.join(known, LINE, "left_anti").write.mode("append")
+     .partitionBy(*partition_by or []).parquet(path))
 
-def read_latest_version(spark: SparkSession, path: str,
-                        at_most: int | None = None) -> DataFrame | None:
-    """The newest committed version (no newer than ``at_most`` if given)."""
-    names = list_dir(spark, path) if path_exists(spark, path) else []
-    numbers = sorted((int(m.group(1)) for m in map(_VERSION.search, names) if m), reverse=True)
-    for number in numbers:  # newest first, so that old versions cost nothing
-        if (at_most is None or number <= at_most) and committed(spark, f"{path}/version={number}"):
-            return spark.read.parquet(f"{path}/version={number}")
-    return None
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write ``rows`` in place of the partitions that they fall in.
 
-def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
-    """Write ``df`` as version ``version`` (default: one past the latest)."""
-    spark = df.sparkSession
-    if version is None:
-        found = versions(spark, path)
-        version = (found[-1] + 1) if found else 1
-    df.write.mode("overwrite").parquet(f"{path}/version={version}")
-    return version
+    ``rows`` must not be read from ``path`` itself; checkpoint them first.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))

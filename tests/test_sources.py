@@ -13,8 +13,8 @@ from panelcast.operators import forecast as FC
 from panelcast.plans.readings import ingest_observations
 from panelcast.sources import feature_csv
 from panelcast.sources.forecast_csv import write_request_csvs
-from panelcast.sources.stored import (append_new_files, read_latest_version, read_loads,
-                                      write_version)
+from panelcast.sources.stored import append_new_lines, read_stored, replace_partitions
+from panelcast.sources.tables import DISTRICTS
 
 
 def test_feature_csv_round_trip_and_label_check(spark, scratch):
@@ -46,30 +46,29 @@ def test_series_csv_drops_incomplete_lines(spark, scratch):
     assert back == sorted(tuple(r) for r in series.collect())
 
 
-def test_append_new_files_is_idempotent(spark, scratch):
+def test_appending_lines_again_adds_nothing(spark, scratch):
     rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "file_id long, line_no int")
-    append_new_files(rows, f"{scratch}/t")
-    append_new_files(rows, f"{scratch}/t")
-    assert read_loads(spark, f"{scratch}/t", rows.schema).count() == 3
+    append_new_lines(rows, f"{scratch}/t")
+    append_new_lines(rows, f"{scratch}/t")
+    assert read_stored(spark, f"{scratch}/t", rows.schema).count() == 3
 
 
-def test_append_new_files_completes_after_a_stopped_load(spark, scratch):
+def test_appending_lines_completes_a_stopped_load(spark, scratch):
     rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "file_id long, line_no int")
+    assert read_stored(spark, f"{scratch}/t", rows.schema).count() == 0
+    rows.limit(1).write.parquet(f"{scratch}/t")  # half of a load that was stopped
     os.makedirs(f"{scratch}/t/_temporary")
-    # half of a load that was stopped before its commit
-    rows.limit(1).write.parquet(f"{scratch}/t/load-0")
-    os.remove(f"{scratch}/t/load-0/_SUCCESS")
-    append_new_files(rows, f"{scratch}/t")
-    assert read_loads(spark, f"{scratch}/t", rows.schema).count() == 3
+    os.remove(f"{scratch}/t/_SUCCESS")
+    append_new_lines(rows, f"{scratch}/t")
+    assert read_stored(spark, f"{scratch}/t", rows.schema).count() == 3
 
 
-def test_versions_ignore_uncommitted_writes(spark, scratch):
-    df = spark.createDataFrame([(1,)], "x int")
-    assert write_version(df, f"{scratch}/v") == 1
-    os.makedirs(f"{scratch}/v/version=2")
-    assert read_latest_version(spark, f"{scratch}/v").count() == 1
-    assert write_version(df.union(df), f"{scratch}/v") == 2
-    assert read_latest_version(spark, f"{scratch}/v").count() == 2
+def test_other_partitions_stay(spark, scratch):
+    rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "x int, year int")
+    replace_partitions(rows, f"{scratch}/v", "year")
+    replace_partitions(rows.filter("x != 1").withColumn("x", F.col("x") * 10), f"{scratch}/v", "year")
+    got = read_stored(spark, f"{scratch}/v", rows.schema).collect()
+    assert {tuple(r) for r in got} == {(1, 2020), (20, 2021), (30, None)}
 
 
 def test_request_csvs_follow_request_order(spark, scratch):
@@ -106,13 +105,56 @@ def test_feed_csv_reads_lines_in_file_order(spark, scratch):
     from panelcast.operators import readings as R
     from panelcast.sources.feed_csv import read_feed_csv
     lines = read_feed_csv(spark, f"{scratch}/feed")
-    typed = ingest_observations(spark, "", output_dir=f"{scratch}/out", feed_dir=f"{scratch}/feed")
+    spark.createDataFrame([], DISTRICTS).write.parquet(f"{scratch}/districts.parquet")
+    typed = ingest_observations(spark, scratch, output_dir=f"{scratch}/out", feed_dir=f"{scratch}/feed")
     assert sorted((r["line_no"], r["rfh"]) for r in typed.collect()) == [(2, 1.5), (3, None)]
     assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
     current = {r["raw_date"]: r["rfh"] for r in R.current_readings(lines).collect()}
     assert current == {"2020-01-01": 1.5, "2020-01-11": None}
 
 
+FEED_TEXTS = ['comma, "quote" and \\backslash\\', " edge spaces ", "Zażółć 'x'", 'two\nlines', None, '"']
+
+
+def write_csv(path: str, names: list[str], rows: list[dict]) -> None:
+    import csv
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        out = csv.DictWriter(fh, names, extrasaction="ignore")
+        out.writeheader()
+        out.writerows(rows)
+
+
+def test_feed_columns_are_found_by_name(spark, scratch):
+    """Made-up deliveries whose columns stand in any order; one is delivered twice, and
+    one has no district names."""
+    os.makedirs(f"{scratch}/feed")
+    districts = spark.createDataFrame([("A", "Alpha"), ("B", None)], "district_code string, district_name string")
+    names = ["file_id", "line_no", "received_at", "date", "adm2_pcode", "adm2_en", "rfh", "version"]
+
+    def delivery(file_id: int) -> list[dict]:
+        when = "2021-01-05 08:00:00.123456"
+        tag = {"file_id": file_id, "line_no": 1, "received_at": when, "date": "#date", "rfh": "#rfh"}
+        return [tag] + [{"file_id": file_id, "line_no": k + 2, "received_at": when, "date": "2020-01-01",
+                         "adm2_pcode": "ABC"[k % 3], "adm2_en": text, "rfh": f"{k}.5", "version": text}
+                        for k, text in enumerate(FEED_TEXTS)]
+
+    write_csv(f"{scratch}/feed/1.csv", names, delivery(1))
+    write_csv(f"{scratch}/feed/1-again.csv", names[::-1], delivery(1))
+    write_csv(f"{scratch}/feed/2.csv", ["unknown", *names[3:5], *names[6:], *names[:3]], delivery(2))
+    from panelcast.plans.readings import ingest_feed
+    got = {(r.file_id, r.line_no): r for r in ingest_feed(spark, f"{scratch}/feed", districts, f"{scratch}/out"
+                                                          ).collect()}
+    assert sorted(got) == [(f, k + 2) for f in (1, 2) for k in range(len(FEED_TEXTS))]
+    for k, text in enumerate(FEED_TEXTS):
+        own, other = got[1, k + 2], got[2, k + 2]
+        assert own.version == own.district_name == other.version == text
+        assert other.district_name == {"A": "Alpha"}.get("ABC"[k % 3])
+        assert own.rfh == other.rfh == k + 0.5 and own.received_at.microsecond == 123456
+    write_csv(f"{scratch}/feed/3.csv", names[:6], delivery(3))
+    with pytest.raises(Exception, match="3.csv has no column rfh"):
+        ingest_feed(spark, f"{scratch}/feed", districts, f"{scratch}/out")
+
+
 def test_boundaries_from_geojson(spark, scratch):
     import json
     import os

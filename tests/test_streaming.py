@@ -44,12 +44,15 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, scratch):
     from panelcast.operators.current_table import merge_lines
     first, revision, _, late = _deliveries(spark)
     merge_lines(first.unionByName(late), scratch)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/years-*/*/*.parquet")}
-    os.makedirs(f"{scratch}/years-stopped/reading_year=2020")  # left by a stopped merge
+    files = f"{scratch}/reading_year=*/*.parquet"
+    before = {p: os.path.getmtime(p) for p in glob.glob(files)}
+    os.makedirs(f"{scratch}/.spark-staging-0/reading_year=2020")  # left by a stopped merge
     merge_lines(revision, scratch)
-    written = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/years-*/*/*.parquet")}
+    written = {p: os.path.getmtime(p) for p in glob.glob(files)}
     assert {p.split("/")[-2] for p in written if p not in before} == {"reading_year=2020"}
-    assert {p: written[p] for p in before} == before
+    same = {p: t for p, t in before.items() if "reading_year=2020" not in p}
+    assert same and {p: written[p] for p in same} == same
+    merge_lines(revision, scratch)
     merge_lines(revision.limit(0), scratch)
     everything = first.unionByName(late).unionByName(revision)
     assert _rows(SR.stored_current(spark, scratch)) == _rows(R.current_readings(everything))
@@ -62,9 +65,7 @@ def test_totals_stream_replaces_revised_values(spark, scratch):
         f.coalesce(1).write.mode("append").parquet(landing)
     SR.start_district_totals(spark, landing, f"{scratch}/current", f"{scratch}/totals",
                              f"{scratch}/ckpt", files_per_batch=1).awaitTermination()
-    from panelcast.sources.stored import read_latest_version
-    got = _rows(read_latest_version(spark, f"{scratch}/totals").select(
-        "district_code", "total_rfh", "readings"))
+    got = _rows(SR.stored_totals(spark, f"{scratch}/totals"))
     everything = files[0].unionByName(files[1]).unionByName(files[3])
     want = _rows(S.district_totals(R.clean_zero_fill(R.current_readings(everything))))
     assert got == want == [("A", 28.0, 3), ("B", 0.0, 1)]
