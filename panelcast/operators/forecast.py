@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import (HORIZON_ORIGIN_YEAR, SEASON_MONTHS,
                                           first_of_month, months_between_inclusive)
+from panelcast.functions.values import let
 from panelcast.operators.features import normalise_feature
 from panelcast.operators.ordering import with_scalars
 
@@ -78,12 +79,17 @@ def with_noise(prediction: Column, draws: tuple[Column, Column], noise_sd: Colum
     return prediction * (F.lit(1.0) + (u * 2 - 1) * var_amp) + z * noise_sd
 
 
-def blended(prediction: Column, month: Column) -> Column:
-    """A month's forecast: the prediction and the district's weighted climatology."""
+def climate_share(month: Column) -> Column:
+    """The part of a month's forecast that the district's weighted climatology makes."""
     weight = F.element_at("month_weight", month)
     clim = F.element_at("month_avg", month) * F.signum(weight) * F.pow(
         F.abs(weight), F.lit(WEIGHT_POWER))
-    return F.lit(MODEL_SHARE) * prediction + F.lit(CLIMATE_SHARE) * clim
+    return F.lit(CLIMATE_SHARE) * clim
+
+
+def blended(prediction: Column, month: Column) -> Column:
+    """A month's forecast: the prediction and the district's weighted climatology."""
+    return F.lit(MODEL_SHARE) * prediction + climate_share(month)
 
 
 def appended(values: Column, value: Column) -> Column:
@@ -139,51 +145,74 @@ def feature_weight(terms: Column, name: str) -> Column:
                        lambda a, t: a + F.when(t["f"] == name, t["w"]).otherwise(F.lit(0.0)))
 
 
-def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
-                       noise: bool = False, origin_year: int = HORIZON_ORIGIN_YEAR,
-                       keys: list[str] | None = None) -> DataFrame:
-    """Run one recursion per row of ``jobs``.
+def _months(start: Column, months: Column, weights: Column, origin_year: int) -> Column:
+    """What a row's months bring along, whatever the values before them: ``step``,
+    ``base``, the scorer's intercept and calendar terms, and ``climate``, the weighted
+    climatology."""
+    def month(s: Column) -> Column:
+        date = F.add_months(start, s)
+        base = F.col("intercept")
+        for name, value in calendar_features(date, F.col("month_avg"), origin_year).items():
+            base = base + weights[name] * value
+        return F.struct((s + 1).alias("step"), base.alias("base"),
+                        climate_share(F.month(date)).alias("climate"))
 
-    ``jobs`` carries ``district_code``, ``model``, ``last_values`` (oldest
-    first), ``month_avg`` and ``month_weight`` (12 items), ``intercept``,
-    ``terms`` (from :func:`scorer_terms`) and, with ``noise``, ``noise_key``,
-    ``noise_sd`` and ``var_amp``.  Returns ``keys`` plus step, date, yhat.
+    return F.transform(F.sequence(F.lit(0), months - 1), month)
 
-    The scorer's weight for every forecast feature is resolved once per row
-    and carried in the fold's initial accumulator (evaluated once), so the
-    per-month work is a fixed set of multiply-adds on the state and the
-    month's calendar features.
+
+def forecast_paths(start: Column, months: Column, noise_keys: Column | None = None,
+                   origin_year: int = HORIZON_ORIGIN_YEAR) -> Column:
+    """The forecasts of one row for ``months`` months from ``start`` on: an array for
+    each of ``noise_keys``, or a single one without noise.  Null without months or
+    history.
+
+    The row holds ``district_code``, ``model``, ``last_values`` (oldest first),
+    ``month_avg`` and ``month_weight`` (12 items), ``intercept``, ``terms`` (from
+    :func:`scorer_terms`) and, for noisy paths, ``noise_sd`` and ``var_amp``.
+
+    All that doesn't depend on earlier months is computed once for all paths; each
+    month then takes a few multiply-adds on the state.
     """
-    keys = keys or ["district_code", "model"]
     names = [*STATE_FEATURES, *calendar_features(start, F.col("month_avg"))]
     weights = F.struct(*[feature_weight(F.col("terms"), f).alias(f) for f in names])
 
-    def step(acc: Column, s: Column) -> Column:
-        v = acc["v"]
-        w = acc["w"]
-        date = F.add_months(start, s)
-        values = {**state_features(v),
-                  **calendar_features(date, F.col("month_avg"), origin_year)}
-        p = F.col("intercept")
-        for f in names:
-            p = p + w[f] * values[f]
-        if noise:
-            draws = noise_draws(F.col("noise_key"), F.col("district_code"), F.col("model"), s + 1)
-            p = with_noise(p, draws, F.col("noise_sd"), F.col("var_amp"))
-        y = blended(p, F.month(date))
-        return F.struct(appended(v, y).alias("v"), F.concat(acc["out"], F.array(y)).alias("out"),
-                        w.alias("w"))
-
-    v0 = F.col("last_values")
-    init = F.struct(v0.alias("v"), F.array().cast("array<double>").alias("out"),
-                    weights.alias("w"))
-    folded = F.when((months > 0) & (F.size(v0) > 0),
-                    F.aggregate(F.sequence(F.lit(0), months - 1), init, step)["out"])
-    # Job rows are few but each runs a whole horizon: spread them over all
-    # cores by key (an explicit count, which adaptive execution keeps).
-    cores = jobs.sparkSession.sparkContext.defaultParallelism
-    run = (jobs.repartition(cores, *keys)
-           .select(*keys, start.alias("_start"), folded.alias("_out")))
+    def path(w: Column, ahead: Column, key: Column | None) -> Column:
+        def step(acc: Column, month: Column) -> Column:
+            p = month["base"]
+            for name, value in state_features(acc["v"]).items():
+                p = p + w[name] * value
+            if noise_keys is not None:
+                draws = noise_draws(key, F.col("district_code"), F.col("model"), month["step"])
+                p = with_noise(p, draws, F.col("noise_sd"), F.col("var_amp"))
+            return let(F.lit(MODEL_SHARE) * p + month["climate"], lambda y: F.struct(
+                appended(acc["v"], y).alias("v"), F.concat(acc["out"], F.array(y)).alias("out")))
+
+        init = F.struct(F.col("last_values").alias("v"), F.array().cast("array<double>").alias("out"))
+        return F.aggregate(ahead, init, step)["out"]
+
+    keys = F.array(F.lit(None).cast("long")) if noise_keys is None else noise_keys
+    paths = let(weights, lambda w: let(_months(start, months, w, origin_year), lambda ahead:
+                                       F.transform(keys, lambda key: path(w, ahead, key))))
+    return F.when((months > 0) & (F.size("last_values") > 0), paths)
+
+
+def _spread(jobs: DataFrame, keys: list[str]) -> DataFrame:
+    """Job rows are few but each runs whole horizons: deal them out by key to as many
+    tasks as a shuffle has (an explicit count, which adaptive execution keeps)."""
+    return jobs.repartition(int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
+                       noise: bool = False, origin_year: int = HORIZON_ORIGIN_YEAR,
+                       keys: list[str] | None = None) -> DataFrame:
+    """Run one recursion per row of ``jobs``, which holds the columns that
+    :func:`forecast_paths` needs and, with ``noise``, ``noise_key``.
+
+    Returns ``keys`` plus step, date, yhat.
+    """
+    keys = keys or ["district_code", "model"]
+    paths = forecast_paths(start, months, F.array("noise_key") if noise else None, origin_year)
+    run = _spread(jobs, keys).select(*keys, start.alias("_start"), paths[0].alias("_out"))
     # The outer form keeps the planner from inferring a filter on the fold's
     # result and evaluating the fold twice; rows without output are dropped.
     return (run.select(*keys, "_start", F.posexplode_outer("_out").alias("_i", "yhat"))
@@ -192,6 +221,34 @@ def recursive_forecast(jobs: DataFrame, start: Column, months: Column,
                     F.add_months("_start", F.col("_i")).alias("date"), "yhat"))
 
 
+#: Noisy runs behind the forecast bands, and the ranks that are shown of them.
+BAND_RUNS = 100
+BAND_RANKS = {"p10": 10, "p50": 50, "p90": 90}
+
+
+def forecast_bands(state: DataFrame, scorers: DataFrame, start: str = HORIZON_START,
+                   end: str = HORIZON_END) -> DataFrame:
+    """How far noisy forecasts spread: for every district, scorer and month the 10th,
+    50th and 90th smallest of 100 runs with the noise keys 1 to 100.
+
+    All runs of a district and scorer are computed and reduced inside one row, so no
+    run is ever shuffled.
+    """
+    s = F.to_date(F.lit(start))
+    n = months_between_inclusive(s, F.to_date(F.lit(end)))
+    keys = ["district_code", "model"]
+    runs = forecast_paths(s, n, F.sequence(F.lit(1).cast("long"), F.lit(BAND_RUNS).cast("long")))
+
+    def band(paths: Column, month: Column) -> Column:
+        return let(F.array_sort(F.transform(paths, lambda path: F.get(path, month))), lambda y: F.struct(
+            *(F.element_at(y, rank).alias(name) for name, rank in BAND_RANKS.items())))
+
+    bands = let(runs, lambda paths: F.transform(F.sequence(F.lit(0), n - 1), lambda month: band(paths, month)))
+    rows = _spread(all_district_jobs(state, scorers), keys).select(*keys, F.posexplode_outer(bands).alias("_i", "_b"))
+    return rows.filter(F.col("_b.p50").isNotNull()).select(
+        *keys, (F.col("_i") + 1).cast("int").alias("step"), F.add_months(s, F.col("_i")).alias("date"), "_b.*")
+
+
 def horizon_climatology(state: DataFrame, start: str = HORIZON_START,
                         end: str = HORIZON_END) -> DataFrame:
     """Every state district's month mean and weight for each horizon month."""
@@ -206,19 +263,17 @@ def horizon_climatology(state: DataFrame, start: str = HORIZON_START,
         F.element_at("month_weight", F.month(d)).alias("month_weight"))
 
 
-def all_district_jobs(state: DataFrame, scorers: DataFrame) -> DataFrame:
-    """One job per (district, scorer).
+def all_district_jobs(state: DataFrame, scorers: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """One job per (state row, scorer), with the columns ``also`` of the state.
 
     Scorers are a handful of rows: they are packed into one array and put on
-    every state row by a broadcast join on a constant key, then exploded.
+    every state row as a scalar, then exploded.
     """
     packed = scorer_terms(scorers).agg(F.collect_list(F.struct(
         "model", "intercept", "noise_sd", "var_amp", "terms")).alias("_scorers"))
+    columns = ["district_code", *(also or []), "last_values", "month_avg", "month_weight"]
     return (with_scalars(state, packed)
-            .select("district_code", "last_values", "month_avg", "month_weight",
-                    F.explode("_scorers").alias("_s"))
-            .select("district_code", "last_values", "month_avg", "month_weight",
-                    "_s.*"))
+            .select(*columns, F.explode("_scorers").alias("_s")).select(*columns, "_s.*"))
 
 
 def forecast_all_districts(state: DataFrame, scorers: DataFrame,
