@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans import autoregression, evaluation, features, forecasts, maps, models, readings
+from panelcast.plans import autoregression, dashboard, evaluation, features, forecasts, maps, models, readings
 
-MODULES = [readings, maps, evaluation, features, forecasts, models, autoregression]
+MODULES = [readings, maps, evaluation, features, forecasts, models, autoregression, dashboard]
 
 
 def jobs() -> dict[str, object]:

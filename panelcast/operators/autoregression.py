@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.values import let
+
 KEY = "district_code"
 
 
@@ -79,49 +81,66 @@ def gap_free_monthly(series: DataFrame) -> DataFrame:
                     F.col("_y").isNull().alias("filled")))
 
 
+#: Rounds of the seasonal fit; each solves for one coefficient given the other.
+SEASONAL_ROUNDS = 60
+
+
+def _seasonal_fit(m: dict[tuple[int, int], Column]) -> Column:
+    """Coefficients (ar, sar) of z_t = ar z_1 + sar z_s - ar sar z_(s+1), from the sums
+    ``m`` of products of z_t (0), z_1 (1), z_s (2) and z_(s+1) (3).
+
+    With one coefficient fixed the other is a plain least-squares slope; solving for
+    them in turn settles on values that fit best together.
+    """
+    def slope(other: Column, near: int, far: int) -> Column:
+        """Of z_0 - other z_far on z_near - other z_3."""
+        cross = m[0, near] - other * (m[0, 3] + m[1, 2]) + other * other * m[far, 3]
+        square = m[near, near] - 2 * other * m[near, 3] + other * other * m[3, 3]
+        return F.when(square > 0, cross / square)
+
+    def step(acc: Column, _: Column) -> Column:
+        return let(slope(acc["sar"], 1, 2), lambda ar: F.struct(
+            ar.alias("ar"), slope(ar, 2, 1).alias("sar")))
+
+    start = F.struct(F.lit(0.0).alias("ar"), F.lit(0.0).alias("sar"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SEASONAL_ROUNDS)), start, step)
+
+
 def sarima_forecast(series: DataFrame, period: int = 12, horizon: int = 12) -> DataFrame:
     """Seasonal ARIMA (1,0,0)x(1,1,0)_period without constant, per district.
 
-    On the seasonal difference z_t = y_t - y_(t-period), fit
-    z_t = a * z_(t-1) + b * z_(t-period) by least squares (two-regressor
-    normal equations over grouped sums), then forecast recursively and undo
-    the differencing.  Districts whose normal equations have no single
-    solution (a history of little over two periods or less, or one without
-    variation) have no forecast.  ``series`` must be gap-free (see
+    On the seasonal difference z_t = y_t - y_(t-period), fit the multiplicative model
+    (1 - ar B)(1 - sar B^period) z_t = e_t by repeated least squares over grouped
+    sums, then forecast recursively and undo the differencing.  Districts whose fit
+    has no single solution (a history of little over two periods or less, or one
+    without variation) have no forecast.  ``series`` must be gap-free (see
     :func:`gap_free_monthly`).
     """
     w = Window.partitionBy(KEY).orderBy("month")
-    z = series.withColumn("z", F.col("y") - F.lag("y", period).over(w))
-    zz = (z.withColumn("z1", F.lag("z", 1).over(w))
-          .withColumn("zs", F.lag("z", period).over(w)))
-    ok = F.col("z").isNotNull() & F.col("z1").isNotNull() & F.col("zs").isNotNull()
-
-    def s(expr: Column) -> Column:
-        return F.sum(F.when(ok, expr))
-
-    fit = zz.groupBy(KEY).agg(
-        s(F.col("z1") * F.col("z1")).alias("s11"), s(F.col("z1") * F.col("zs")).alias("s12"),
-        s(F.col("zs") * F.col("zs")).alias("s22"), s(F.col("z") * F.col("z1")).alias("t1"),
-        s(F.col("z") * F.col("zs")).alias("t2"),
-        # The last period + period values of y and of z, oldest first.
-        F.slice(F.sort_array(F.collect_list(F.struct("month", "y")), asc=True),
-                -2 * period, 2 * period).alias("hist"))
-    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    fitted = (fit.withColumn("det", det)
-              .filter(F.col("det") != 0)
-              .withColumn("ar", (F.col("t1") * F.col("s22") - F.col("t2") * F.col("s12")) / F.col("det"))
-              .withColumn("sar", (F.col("t2") * F.col("s11") - F.col("t1") * F.col("s12")) / F.col("det")))
+    z = series.withColumn("z0", F.col("y") - F.lag("y", period).over(w))
+    lags = z.withColumns({f"z{i}": F.lag("z0", n).over(w) for i, n in ((1, 1), (2, period), (3, period + 1))})
+    pairs = [(i, j) for i in range(4) for j in range(i, 4)]
+    complete = F.col("z3").isNotNull()
+    # The last values of y, oldest first, from which those of z follow.
+    kept = 2 * period + 1
+    sums = lags.groupBy(KEY).agg(
+        F.count_if(complete).alias("n"),
+        *(F.sum(F.when(complete, F.col(f"z{i}") * F.col(f"z{j}"))).alias(f"m{i}{j}") for i, j in pairs),
+        F.slice(F.sort_array(F.collect_list(F.struct("month", "y"))), -kept, kept).alias("hist"))
+    m = {pair: F.col(f"m{min(pair)}{max(pair)}") for i, j in pairs for pair in ((i, j), (j, i))}
+    fitted = sums.filter(F.col("n") > 2).select(KEY, "hist", _seasonal_fit(m).alias("_fit")).filter(
+        F.col("_fit.ar").isNotNull() & F.col("_fit.sar").isNotNull()).select(KEY, "hist", "_fit.*")
     ys = F.transform("hist", lambda x: x["y"])
-    # z over the last `period` months of history, from y's last 2 * period values.
-    zs = F.transform(F.sequence(F.lit(period + 1), F.lit(2 * period)),
+    zs = F.transform(F.sequence(F.lit(period + 1), F.lit(kept)),
                      lambda i: F.element_at(ys, i) - F.element_at(ys, i - period))
 
     def step(acc: Column, _: Column) -> Column:
-        zn = F.col("ar") * F.element_at(acc["z"], -1) + F.col("sar") * F.element_at(acc["z"], -period)
-        yn = zn + F.element_at(acc["y"], -period)
-        return F.struct(F.slice(F.concat(acc["y"], F.array(yn)), 2, period).alias("y"),
-                        F.slice(F.concat(acc["z"], F.array(zn)), 2, period).alias("z"),
-                        F.concat(acc["out"], F.array(yn)).alias("out"))
+        zn = (F.col("ar") * F.element_at(acc["z"], -1) + F.col("sar") * F.element_at(acc["z"], -period)
+              - F.col("ar") * F.col("sar") * F.element_at(acc["z"], -period - 1))
+        return let(zn, lambda z: let(z + F.element_at(acc["y"], -period), lambda y: F.struct(
+            F.slice(F.concat(acc["y"], F.array(y)), 2, period).alias("y"),
+            F.slice(F.concat(acc["z"], F.array(z)), 2, period + 1).alias("z"),
+            F.concat(acc["out"], F.array(y)).alias("out"))))
 
     init = F.struct(F.slice(ys, -period, period).alias("y"), zs.alias("z"),
                     F.array().cast("array<double>").alias("out"))

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from panelcast.plans import dashboard as db
 from panelcast.plans import maps as mp
 from panelcast.plans import readings as rd
 
@@ -20,10 +21,9 @@ def test_ingest_rerun_adds_no_rows(spark, sf001, scratch):
     n = first.count()
     again = rd.ingest_observations(spark, sf001, output_dir=scratch)
     assert again.count() == n
-    first_load = min(os.listdir(f"{scratch}/typed"))
-    years = [d for d in os.listdir(f"{scratch}/typed/{first_load}") if d.startswith("year=")]
+    years = [d for d in os.listdir(f"{scratch}/typed") if d.startswith("year=")]
     assert "year=__HIVE_DEFAULT_PARTITION__" in years and len(years) > 10
-    quarantine = spark.read.parquet(f"{scratch}/quarantine/load-*")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
     assert quarantine.filter("date_ok and rfh_ok").count() == 0
 
 
@@ -31,7 +31,7 @@ def test_current_table_remerge_changes_nothing(spark, sf001, scratch):
     once = _rows(rd.current_readings(spark, sf001, table_dir=scratch))
     twice = _rows(rd.current_readings(spark, sf001, table_dir=scratch))
     assert once == twice
-    assert sorted(os.listdir(scratch))[:2] == ["version=1", "version=2"]
+    assert any(d.startswith("reading_year=2") for d in os.listdir(scratch))
 
 
 def test_jobs_read_the_stored_readings_a_session_names(spark, sf001, scratch):
@@ -79,3 +79,28 @@ def test_tree_forecast_reuses_saved_models(spark, sf001, scratch):
     rows = out.collect()
     assert {r["model"] for r in rows} == {"forest"}
     assert max(r["step"] for r in rows) == 132
+
+
+def test_dashboard_tables_are_published_as_a_set(spark, sf001, scratch, monkeypatch):
+    with pytest.raises(ValueError, match="no set"):
+        db.read_dashboard(spark, scratch, "yearly_totals")
+    first = {r["table_name"]: tuple(r)[1:] for r in db.publish_dashboard(spark, sf001, scratch).collect()}
+    assert set(first) == set(db.TABLES) and first["wettest_district"][0] == 1
+    shown = db.read_dashboard(spark, scratch, "yearly_totals")
+    assert _rows(shown.selectExpr("year", "round(total_rfh)")) == _rows(
+        rd.yearly_totals(spark, sf001).selectExpr("year", "round(total_rfh)"))
+
+    def broken(spark, tables_dir):
+        raise RuntimeError("stopped")
+
+    # a run that stops after most tables are written
+    monkeypatch.setitem(db.TABLES, "recursive_forecast", (broken, "yhat"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        db.publish_dashboard(spark, sf001, scratch)
+    assert db.read_dashboard(spark, scratch, "yearly_totals").inputFiles() == shown.inputFiles()
+    assert spark.conf.get(rd.CURRENT_TABLE, None) is None
+    monkeypatch.undo()
+    again = {r["table_name"]: tuple(r)[1:] for r in db.publish_dashboard(spark, sf001, scratch).collect()}
+    for name, (rows, total) in first.items():
+        assert again[name] == (rows, pytest.approx(total, rel=1e-9))
+    assert db.read_dashboard(spark, scratch, "yearly_totals").inputFiles() != shown.inputFiles()

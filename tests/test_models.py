@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -135,3 +136,21 @@ def test_sarima_recovers_seasonal_pattern(spark):
     for r in out:
         m = (r["date"].month - 1)
         assert abs(r["yhat"] - (50.0 + 30.0 * math.sin(2 * math.pi * m / 12))) < 1.0
+
+
+def test_sarima_recovers_planted_coefficients(spark):
+    rng, rows = random.Random(3), []
+    planted = {"A": (0.6, 0.6), "B": (-0.4, 0.3)}
+    for code, (ar, sar) in planted.items():
+        z, y = [0.0] * 13, [50.0] * 12
+        for t in range(1200):
+            z.append(ar * z[-1] + sar * z[-12] - ar * sar * z[-13] + rng.gauss(0, 1))
+            y.append(y[-12] + z[-1])
+            rows.append((code, dt.date(1900 + t // 12, t % 12 + 1, 1), y[-1]))
+    rows += [("flat", dt.date(2000 + t // 12, t % 12 + 1, 1), 5.0) for t in range(60)]
+    rows += [("short", dt.date(2000 + t // 12, t % 12 + 1, 1), t * t / 7) for t in range(26)]
+    series = spark.createDataFrame(rows, "district_code string, month date, y double")
+    fits = {r["district_code"]: (r["ar"], r["sar"]) for r in AR.sarima_forecast(series).filter("h = 1").collect()}
+    assert set(fits) == set(planted)
+    for code, found in fits.items():
+        assert all(abs(a - b) < 0.05 for a, b in zip(found, planted[code]))
