@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as FC
+from panelcast.plans.maps import import_boundaries
 from panelcast.plans.readings import ingest_observations
 from panelcast.sources import feature_csv
 from panelcast.sources.forecast_csv import write_request_csvs
@@ -180,3 +181,18 @@ def test_boundaries_from_geojson(spark, scratch):
     rows = read_boundaries_geojson(spark, f"{scratch}/pretty").orderBy("district_code").collect()
     assert [r["geometry"] for r in rows] == [got["A"], got["B"]]
     assert (rows[0]["adm1_code"], str(rows[0]["valid_on"]), rows[0]["area_km2"]) == ("P", "2020-11-13", 2.5)
+
+
+@pytest.mark.parametrize("text, error", [
+    ("district_code,geometry", "not a GeoJSON"), ('{"type": "FeatureCollection"}', "not a GeoJSON"),
+    ('{"type": "FeatureCollection", "features": [{"type": "Feature", "prop', "not a GeoJSON"), (" \n ", "not a GeoJSON"),
+    ('{"type": "FeatureCollection", "features": [{"a": 1}]}', "not a GeoJSON"), ("[1, 2]", "not a GeoJSON"),
+    ('{"type": "Feature", "properties": {}, "geometry": {"type": "Point", "coordinates": [1, 2]}}', "no readable"),
+    ('{"type": "Feature", "properties": {}, "geometry": {"type": "Polygon", "coordinates": [["x"]]}}', "no readable")])
+def test_a_file_that_holds_no_boundaries_stops_the_load_by_name(spark, scratch, text, error):
+    good = '{"type": "Feature", "properties": {"district_code": "A"}, "geometry": null}'
+    for name, content in (("good.geojson", good), ("wrong.geojson", text)):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(content)
+    with pytest.raises(Exception, match=f"wrong.geojson: .*{error}"):
+        import_boundaries(spark, scratch, f"{scratch}/tables")
