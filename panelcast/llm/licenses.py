@@ -33,12 +33,18 @@ SHARED_NAMES = ("apache", "artistic", "boost", "bsd", "eclipse", "elastic", "exp
                 "ncsa", "openssl", "php", "postgresql", "python", "ruby", "sleepycat", "unicode",
                 "vim", "w3c", "zlib")
 
+#: Names made of everyday words: "the general public 7 days a week" means no license, so
+#: a number after them counts only behind the word "license".
+EVERYDAY_NAMES = ("academic", "business source", "common public", "database", "distribution",
+                  "documentation", "educational", "font", "functional", "general public", "lesser", "library",
+                  "open software", "public", "union", "universal")
+
 #: Phrases that count by themselves, whatever the rules find around them.
 BASE = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
 #: Label, keyword, and how plain lower-case text names the license.
 NAMES = (
-    ("0bsd", "bsd", "(?:0|zero clause) ?bsd"),
+    ("0bsd", "bsd", "(?:0bsd|zero clause bsd|(?<![0-9] )0 bsd)"),  # no version's last digit
     ("aal", "attribution", "attribution assurance"),
     ("afl", "academic", "academic free"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
@@ -111,6 +117,9 @@ _GRANT = ("(?:licen[sc]ed|released|distributed|published|available|provided|cove
           "(?: [^ ]+){0,3} %s(?: the)?(?: terms of(?: the)?)? {name}"
           + _LICENSE + "(?:" + _VERSION + ")?")
 _NUMBERED = "{name}" + _LICENSE + _VERSION
+_LICENSE_NUMBERED = "{name}(?: public)? licen[sc]es?" + _VERSION
+#: A Creative Commons version, unlike the time in "send a cc by 5 pm", has two parts.
+_CC_NUMBERED = "{name}" + _LICENSE + "(?: version| v)? v?[1-4] 0(?: (?:international|unported|generic))?"
 #: Priority, confidence, and the sentence around a name.
 FORMS = (
     (1, 1.0, _GRANT % "under"),
@@ -123,6 +132,12 @@ FORMS = (
 NOTICES = (
     ("bsd", "redistribution", 0.9, "redistribution and use in source and binary forms with or "
                                    "without modification are permitted"),
+    ("apache", "compliance", 0.9, "you may not use this file except in compliance with the license"),
+    ("boost", "permission", 0.9, "permission is hereby granted free of charge to any person or "
+                                 "organization obtaining a copy of the software"),
+    ("unlicense", "unencumbered", 0.9, "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "want to", 0.9, "you just do what the fuck you want to"),
+    ("zlib", "misrepresented", 0.9, "the origin of this software must not be misrepresented"),
     ("isc", "permission", 0.9, "permission to use copy modify and or distribute this software for "
                                "any purpose with or without fee is hereby granted"),
     ("mit", "permission", 0.9, "permission is hereby granted free of charge to any person "
@@ -153,7 +168,14 @@ def signature_rules() -> list[Rule]:
         # "published by mit" and "python 3" seldom mean a license
         return form == _GRANT % "by" or form == _NUMBERED and keyword in SHARED_NAMES
 
-    rules = [Rule(label, keyword, form.replace("{name}", name), priority, confidence, name,
+    def around(form: str, keyword: str) -> str:
+        if form != _NUMBERED:
+            return form
+        if keyword in EVERYDAY_NAMES:
+            return _LICENSE_NUMBERED
+        return _CC_NUMBERED if keyword.startswith("cc by") else form
+
+    rules = [Rule(label, keyword, around(form, keyword).replace("{name}", name), priority, confidence, name,
                   in_context(form, keyword))
              for (priority, confidence, form), (label, keyword, name) in product(FORMS, NAMES)]
     rules += [Rule(label, keyword, text, 0, confidence)

@@ -69,8 +69,8 @@ class DoubleArray:
 class PieceModel:
     """Pieces with log scores, read from a SentencePiece model file.
 
-    A file of merges stores each piece's rank instead of a score; by Zipf's law
-    its log probability falls with the logarithm of the rank.
+    A file of merges stores each piece's rank, a whole number, instead of a score;
+    by Zipf's law its log probability falls with the logarithm of the rank.
     """
 
     def __init__(self, model_file: str):
@@ -89,8 +89,11 @@ class PieceModel:
                 self.bytes_of.append(b"")
             else:
                 keys[piece.encode()] = i
-                self.scores[i] = -math.log(2 - source.get_score(i))
+                self.scores[i] = source.get_score(i)
                 self.bytes_of.append(piece.replace(MARK, " ").encode())
+        if all(score == int(score) for score in self.scores):
+            for i in keys.values():
+                self.scores[i] = -math.log(2 - self.scores[i])
         self.trie = DoubleArray(keys)
         self.fallback = min(self.scores) - 10
 

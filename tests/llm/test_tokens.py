@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm.encoding import Encoder
 from panelcast.llm.packing import LevelArray, pack_documents
-from panelcast.llm.pieces import decode_documents, encode_documents
+from panelcast.llm.pieces import MARK, PieceCoder, PieceModel, decode_documents, encode_documents
 from panelcast.llm.token_files import TokenFile, build_index, look_up, read_token_files, write_token_files
 from tests.llm.texts import documents, made_up_texts, no_documents
 
@@ -96,6 +96,22 @@ def test_decoding_gives_the_text_back(spark):
     assert len(got) == odd.count() and all(r.decoded == r.text for r in got)
 
 
+def test_pieces_have_the_best_score_of_all_cuts():
+    model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    score = {model.bytes_of[i]: model.scores[i] for i in range(len(model.scores))
+             if model.bytes_of[i] and i not in model.byte_ids}
+    for word in (" hello", " xqzzy", "aaaaaaa", " tokens", "the", " Straße"):
+        ids = np.frombuffer(PieceCoder(model)._best(word.replace(" ", MARK)), "<u4").tolist()
+        assert b"".join(model.bytes_of[i] for i in ids) == word.encode()
+        cuts = []
+        for bits in range(1 << len(word) - 1):
+            ends = [k + 1 for k in range(len(word) - 1) if bits >> k & 1] + [len(word)]
+            parts = [word[a:b].encode() for a, b in zip([0, *ends], ends)]
+            if all(part in score for part in parts):
+                cuts.append(sum(score[part] for part in parts))
+        assert sum(model.scores[i] for i in ids) == pytest.approx(max(cuts))
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd, none = documents(spark, ["a", "b c"], odd=True), no_documents(spark)
     file = tokenizer_file("byte_bpe_50k.json")
