@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.language import UNKNOWN, identify_languages, train, training_sample
@@ -22,26 +22,34 @@ from panelcast.llm.tables import read_documents, stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def _with_text(docs: DataFrame, text: str, names: list[str]) -> DataFrame:
-    """``docs`` with another text, and its length where there is a column for it."""
-    docs = docs.withColumn("text", F.col(text))
-    if "n_chars" in names:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*names)
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text in one, ``document``, so that none has the
+    name of a result."""
+    others = [F.col(name) for name in docs.columns if name != "text"]
+    return docs.select("text", "doc_id", F.struct(*others).alias("document"))
+
+
+def _restored(docs: DataFrame, names: list[str], **changed: Column) -> DataFrame:
+    """The columns ``names`` of documents set aside, with new values for some."""
+    return docs.select(*(changed.get(n, F.col("text") if n == "text" else F.col("document")[n]).alias(n)
+                         for n in names))
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are short, repetitive or mostly such lines."""
-    return _with_text(clean_lines(docs).where("kept"), "clean_text", docs.columns)
+    kept = clean_lines(_set_aside(docs)).where("kept")
+    return _restored(kept, docs.columns, text=F.col("clean_text"),
+                     n_chars=F.length("clean_text").cast("long"))
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set each document's language; drop those that show none."""
     texts, labels = training_sample(docs)
-    found = identify_languages(docs, train(texts, labels) if labels else None)
+    if not labels:  # nothing tells the languages apart
+        return docs
+    found = identify_languages(_set_aside(docs), train(texts, labels))
     clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(clear | F.lit(not labels)).withColumn(
-        "lang", F.col("lang_pred") if labels else F.col("lang")).select(*docs.columns)
+    return _restored(found.where(clear), docs.columns, lang=F.col("lang_pred"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +60,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut strings of 100 bytes or more that stand earlier in the corpus."""
-    return _with_text(remove_repeats(docs), "text", docs.columns)
+    cut = remove_repeats(docs)
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return cut.withColumns(lengths).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
