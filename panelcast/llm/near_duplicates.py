@@ -8,11 +8,12 @@ values of either document.  Only those are posted (the prefix); values that no
 other document has count among them and post nothing, and a document with 21 of
 them is skipped altogether.
 
-Copies with equal sets are joined first.  In every list the others are compared
-with its first and its last document, on their full shingle sets.  Lists that this
-leaves with several components are merged by their first document and compared
-block by block, so that no link between different texts is lost; a block reports
-only links that join components, never all pairs of a group.
+Copies with equal sets are joined first.  In every list the others are paired with
+its first and its last document.  Lists that this leaves with several components are
+merged by their first document and paired block by block, so that no link between
+different texts is lost; a block reports only links that join components, never all
+pairs of a group.  For every pair the coordinates in which the signatures agree are
+counted; pairs above the match threshold are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -82,6 +83,15 @@ def _with_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, "set_id long, shingles array<long>")
 
 
+def _agreeing(pairs: DataFrame, first: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in at least ``MATCHES`` coordinates."""
+    for side in ("a", "b"):
+        pairs = pairs.join(first.select(F.col("set_id").alias(side), F.col("signature").alias(f"of_{side}")), side)
+    same = F.filter(F.sequence(F.lit(0), F.lit(COORDINATES - 1)), lambda k: (
+        F.substring("of_a", 4 * k + 1, F.lit(4)) == F.substring("of_b", 4 * k + 1, F.lit(4))))
+    return pairs.where(F.size(same) >= MATCHES).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -122,7 +132,15 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray], step: int =
     return out
 
 
-def _join_components(percent: int):
+def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many coordinates each signature on the left agrees with each on the right."""
+    out = np.zeros((len(left), len(right)), np.uint8)
+    for a, b in zip(left.T, right.T):
+        out += a[:, None] == b
+    return out
+
+
+def _join_components(percent: int, matches: int):
     """Links between different components in two blocks of a group."""
     def compare(key, members: pd.DataFrame) -> pd.DataFrame:
         sides = [members[members["block"] == b] for b in key[1:]]
@@ -130,10 +148,15 @@ def _join_components(percent: int):
         ids = [s["set_id"].to_numpy() for s in sides]
         label = dict(zip(members["set_id"], members["component"]))
         parts = np.array([label[d] for d in ids[1]])
-        common = _common_counts(*sets)
-        sizes = [np.array([len(x) for x in side], np.float32) for side in sets]
-        linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        signed = [np.frombuffer(b"".join(s["signature"]), "<u4").reshape(-1, COORDINATES) for s in sides]
         out, own = [], np.array([label[d] for d in ids[0]])
+        linked = (_matches(*signed) >= matches) & (own[:, None] != parts)
+        rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        if len(rows):
+            sets = [[side[k] for k in at] for side, at in zip(sets, (rows, columns))]
+            common = _common_counts(*sets)
+            sizes = [np.array([len(x) for x in side], np.float32) for side in sets]
+            linked[np.ix_(rows, columns)] &= 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
         for i in range(len(own)):
             there = np.flatnonzero(linked[i] & (parts != own[i]))
             for part, at in zip(*np.unique(parts[there], return_index=True)):
@@ -145,7 +168,7 @@ def _join_components(percent: int):
     return compare
 
 
-def _between_components(posted: DataFrame, sets: DataFrame, components: DataFrame,
+def _between_components(posted: DataFrame, first: DataFrame, sets: DataFrame, components: DataFrame,
                         percent: int) -> DataFrame:
     """Links that the comparisons with the ends of each list have not found."""
     place = ["coordinate", "value"]
@@ -162,8 +185,9 @@ def _between_components(posted: DataFrame, sets: DataFrame, components: DataFram
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
             "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
             "block", "set_id", "component")
-    return paired.join(sets, "set_id").groupBy("group", "left", "right").applyInPandas(
-        _join_components(percent), "a long, b long")
+    described = sets.join(first.select("set_id", "signature"), "set_id")
+    return paired.join(described, "set_id").groupBy("group", "left", "right").applyInPandas(
+        _join_components(percent, MATCHES), "a long, b long")
 
 
 def _between_documents(links: DataFrame, first: DataFrame) -> DataFrame:
@@ -213,8 +237,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     texts = docs.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     sets = stored(_with_sets(texts.select("set_id", "text"), shingle_words),  # texts are smaller
                   "shingle-sets")
-    links = stored(_confirmed(pairs, sets, percent), "confirmed-pairs")
-    more = stored(_between_components(posted, sets, connected_components(links), percent),
+    links = stored(_confirmed(_agreeing(pairs, first), sets, percent), "confirmed-pairs")
+    more = stored(_between_components(posted, first, sets, connected_components(links), percent),
                   "joining-pairs")
     copies = real.join(real.groupBy(*same).agg(F.min("doc_id").alias("b")), same).select(
         F.col("doc_id").alias("a"), "b")

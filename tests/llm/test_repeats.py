@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from panelcast.llm import near_duplicates
 from panelcast.llm.common_prefixes import equal_strings
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.repeated_bytes import remove_repeats
@@ -78,6 +79,15 @@ def test_groups_are_the_components_of_all_similar_pairs(spark):
     assert len(set(group)) < len(texts)
 
 
+def test_pairs_below_the_match_threshold_are_no_candidates(spark, monkeypatch):
+    texts = made_up_texts()
+    linked = near_duplicate_groups(documents(spark, texts), 4).where("not kept").count()
+    monkeypatch.setattr(near_duplicates, "MATCHES", near_duplicates.COORDINATES + 1)
+    equal = {" ".join(WORD.findall(t.lower())) for t in texts}
+    alone = near_duplicate_groups(documents(spark, texts), 4).where("not kept").count()
+    assert 0 < alone < linked and alone >= len(texts) - len(equal) - 2
+
+
 def test_one_id_with_a_long_and_a_short_text(spark):
     words = [f"w{k}x" for k in range(1000)]
 
