@@ -230,7 +230,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("shard", "path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))
                           .alias("before"))  # one row per file
-    return placed.repartition(F.col("shard")).mapInPandas(
+    # an explicit number of tasks, as the list is small but the files aren't
+    return placed.repartitionByRange(max(1, files.count()), "shard").mapInPandas(
         _read_shards, "doc_id long, start long, ids binary")
 
 
