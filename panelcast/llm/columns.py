@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +10,6 @@ BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to ``value``, which is computed once for each row however
-    often ``use`` refers to it, also inside lambda functions."""
-    return F.transform(F.array(value), use)[0]
-
-
 def split_words(text: Column) -> Column:
     """The words of a text between runs of blanks; none for an empty text."""
     bare = F.btrim(text, F.lit(BLANKS))

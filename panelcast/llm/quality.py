@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import BLANK_RUN, BLANKS, let, split_words
+from panelcast.functions.values import let
+from panelcast.llm.columns import BLANK_RUN, BLANKS, split_words
 from panelcast.llm.tables import read_documents
 
 SYMBOLS = "#*$%&|<>"
