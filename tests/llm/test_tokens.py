@@ -35,6 +35,15 @@ def test_pieces_of_a_text_give_the_ids_of_the_whole(name):
         assert got == whole(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_random_characters_equal_the_library(name):
+    signs = [*"abAZzéÀßÿ×÷019 ,.'<|>!&#\n\t _-\u0301İΣσœ—\x1c\xa0½²ªº$s", "'s", "the ", "The ", "\n", "<|ENDOFTEXT|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(5000)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(tokenizer_file(name)).encode(texts)]
+    assert got == whole(name, texts)
+
+
 def test_index_finds_every_key_and_no_other():
     keys = np.random.default_rng(1).choice(10**12, 5000, replace=False) - 10**11
     index = build_index(keys[:4000], np.arange(4000))
