@@ -3,9 +3,9 @@
 1. Recurring phrases: of every 50 consecutive words, the 16-word phrase with the
    smallest hash is noted.  Equal passages note the same phrase, so a passage can
    only repeat where a noted phrase is found in two different texts.
-2. Automata: the recurring phrases of a group of documents are compiled into an
-   Aho-Corasick automaton, in which each word is one character, and all documents
-   of the group are streamed through it to locate every occurrence.
+2. Automata: documents with recurring phrases are dealt into shards.  The phrases of a
+   shard are compiled into an Aho-Corasick automaton, in which each word is one
+   character, and its documents are streamed through it to locate every occurrence.
 3. Confirmation: the 50-word windows around those places are compared by hash
    over all documents, and a window found in a document with a smaller id goes.
 
@@ -38,52 +38,47 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - (width - reach)], out[width - reach:])
 
 
-def _noted_phrases(words: np.ndarray, window: int) -> np.ndarray:
+def _as_characters(words: np.ndarray) -> str:
+    """One character for each word.  Different words may share one; places found
+    by mistake fall out when windows are compared."""
+    return (0x100 + (words & np.uint64(0x3FF))).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def noted_phrases(words: np.ndarray, window: int) -> set[str]:
+    """The phrases that the windows of a text note, as characters."""
     if len(words) < window:
-        return np.zeros(0, np.uint64)
-    return np.unique(sliding_minimum(window_hashes(words, PHRASE), window - PHRASE + 1))
+        return set()
+    hashes, line = window_hashes(words, PHRASE), _as_characters(words)
+    least = np.unique(sliding_minimum(hashes, window - PHRASE + 1))
+    return {line[p:p + PHRASE] for p in np.flatnonzero(np.isin(hashes, least)).tolist()}
 
 
 def _note(batches: Iterator, window: int) -> Iterator:
     for batch in batches:
         keys, texts = (c.to_pylist() for c in batch.columns)
         for first, group in groups_of_texts(texts):
-            noted = [_noted_phrases(w, window) for w in group]
-            yield _columns(np.concatenate(noted), np.repeat(
-                np.array(keys[first:first + len(group)], np.int64), [len(n) for n in noted]),
-                ("phrase", "text_key"))
-
-
-def _columns(a: np.ndarray, b: np.ndarray, names: tuple[str, str]):
-    import pyarrow as pa
+            yield arrow_rows([(phrase, key) for key, words in zip(keys[first:], group)
+                              for phrase in noted_phrases(words, window)], "phrase string, text_key long")
 
-    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b)], names=list(names))
 
+def windows_with_phrases(batches: Iterator, window: int) -> Iterator:
+    """Hashes and starts of all windows that hold a phrase of their shard.
 
-def _as_characters(words: np.ndarray) -> str:
-    """One character for each word.  Different words may share one; places found
-    by mistake fall out when windows are compared."""
-    return (0x10000 + (words & np.uint64(0xFFFFF))).astype("<u4").tobytes().decode("utf-32-le")
-
-
-def _locate(batches: Iterator, window: int) -> Iterator:
-    """Hashes of all windows that hold a recurring phrase of this shard."""
+    A batch has doc_id, text key, text and recurring phrases; texts of about 4 MB
+    make a shard.
+    """
     import ahocorasick
+    import pyarrow as pa
 
     for batch in batches:
         ids, keys, texts, recurring = (c.to_pylist() for c in batch.columns)
         for first, group in groups_of_texts(texts, size=1 << 22):
-            automaton, lines = ahocorasick.Automaton(), []
-            for words, known in zip(group, recurring[first:]):
-                line = _as_characters(words)
-                lines.append(line)
-                places = np.flatnonzero(np.isin(window_hashes(words, PHRASE),
-                                                np.array(known, np.int64).view(np.uint64)))
-                for p in places.tolist():
-                    automaton.add_word(line[p:p + PHRASE], PHRASE)
+            automaton = ahocorasick.Automaton()
+            for phrase in set().union(*recurring[first:first + len(group)]):
+                automaton.add_word(phrase, PHRASE)
             automaton.make_automaton()
-            for doc, key, words, line in zip(ids[first:], keys[first:], group, lines):
-                ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
+            for doc, key, words in zip(ids[first:], keys[first:], group):
+                ends = np.fromiter((end for end, _ in automaton.iter(_as_characters(words))), np.int64)
                 last = len(words) - window
                 # a window holds the phrase if it starts up to here and ends after it
                 edges = np.zeros(last + 2, np.int64)
@@ -91,7 +86,6 @@ def _locate(batches: Iterator, window: int) -> Iterator:
                 np.add.at(edges, np.clip(ends + 2 - PHRASE, 0, last + 1), -1)
                 starts = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
                 hashes = window_hashes(words, window)[starts]
-                import pyarrow as pa
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), doc)),
                      pa.array(np.full(len(starts), key)), pa.array(starts.astype(np.int32))],
@@ -136,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     first = keyed.where("doc_id is not null").groupBy(*keys).agg(F.min("doc_id").alias("doc_id"))
 
     noted = stored(keyed.where("doc_id is not null").select("key_a", "text").mapInArrow(
-        lambda it: _note(it, window), "phrase long, text_key long"), "noted-phrases")
+        lambda it: _note(it, window), "phrase string, text_key long"), "noted-phrases")
     recurring = noted.groupBy("phrase").agg(
         F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
     by_text = noted.join(recurring, "phrase").groupBy(F.col("text_key").alias("key_a")).agg(
@@ -145,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = stored(keyed.join(wanted, [*keys, "doc_id"]), "texts-with-phrases")
 
     windows = stored(shared.select("doc_id", "key_a", "text", "recurring").mapInArrow(
-        lambda it: _locate(it, window), "window long, doc_id long, key_a long, start int"), "windows")
+        lambda it: windows_with_phrases(it, window), "window long, doc_id long, key_a long, start int"), "windows")
     earliest = windows.groupBy("window").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     # a doc_id may have several texts, each with places of its own

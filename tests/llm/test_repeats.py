@@ -10,7 +10,9 @@ from panelcast.llm import near_duplicates
 from panelcast.llm.common_prefixes import equal_strings
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.repeated_bytes import remove_repeats
-from panelcast.llm.repeated_phrases import remove_repeated_passages
+from panelcast.llm.repeated_phrases import noted_phrases, remove_repeated_passages, windows_with_phrases
+from panelcast.llm.tables import arrow_rows
+from panelcast.llm.word_hashes import groups_of_texts
 from tests.llm.texts import documents, made_up_texts, no_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,6 +44,26 @@ def test_passages_of_earlier_documents_go(spark):
     assert sum(n for _, n, _ in want.values()) > 0
 
 
+def test_automaton_alone_supplies_the_places():
+    import pyarrow as pa
+
+    passage, other = (" ".join(f"{c}{k}" for k in range(60)) for c in "ab")
+    texts = [f"one two {passage}", f"{other} three {passage} four"]
+    (_, [words]), = groups_of_texts([passage])
+
+    def starts(phrases: set[str]) -> list[tuple[int, int]]:
+        batch = arrow_rows([(k, k, t) for k, t in enumerate(texts)], "doc_id long, key long, text string")
+        # the phrases come with the first text only, and are found in both
+        given = pa.array([sorted(phrases), []], pa.list_(pa.string()))
+        found = windows_with_phrases([batch.append_column("recurring", given)], 50)
+        return [(r["doc_id"], r["start"]) for b in found for r in b.to_pylist()]
+
+    found = starts(noted_phrases(words, 50))
+    assert {(0, 2 + k) for k in range(11)} | {(1, 61 + k) for k in range(11)} <= set(found)
+    assert (1, 0) not in found
+    assert starts({"x" * 16}) == []
+
+
 def test_repeated_strings_go_also_inside_a_document(spark):
     texts, seen, want = made_up_texts(), set(), {}
     for k, text in enumerate(texts):
