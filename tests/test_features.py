@@ -69,6 +69,24 @@ def test_numbering_splits_a_hot_date(spark):
     assert got["B", 1]["index"] == 601
 
 
+def test_readings_are_shuffled_once_for_all_features(spark):
+    rows = [(d, "A", str(i), st) for i, d in enumerate(_dekads(80)) for st in ["G1", None]]
+    table = FT.causal_feature_table(_strict(spark, rows))
+    assert table.count() == 159
+    table.collect()
+    plan = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [x for x in plan.splitlines() if "REPARTITION_BY_COL" in x]
+    assert len(shuffles) == 2 and sum("ReusedExchange" in x for x in shuffles) == 1
+
+
+def test_history_before_a_block_counts(spark):
+    # One reading a year: all that a row looks back to lies in other blocks.
+    rows = [(f"{2000 + i}-01-01", "A", str(v)) for i, v in enumerate([10, 20, 30, 40, 50, 90, 70])]
+    last = FT.causal_feature_table(_strict(spark, rows)).orderBy("position").collect()[-1]
+    assert (last["position"], last["rfh_lag1"], last["rfh_lag2"], last["rfh_roll3"], last["rfh_roll6"],
+            last["month_avg_rfh"]) == (7, 90, 50, 60, 40, 40)
+
+
 def test_causal_features_use_only_the_past(spark):
     cases = {1: (10, 0, 10, 10, 0), 2: (20, 10, 20, 20, 10), 5: (50, 40, 40, 40, 10),
              6: (90, 50, 60, 40, 40)}
