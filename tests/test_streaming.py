@@ -58,6 +58,18 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, scratch):
     assert _rows(SR.stored_current(spark, scratch)) == _rows(R.current_readings(everything))
 
 
+def test_a_merge_stores_readings_at_most_once(spark, scratch, monkeypatch):
+    from panelcast.operators import current_table
+    stored = []
+    monkeypatch.setattr(current_table, "checkpointed", lambda df: stored.append(df) or df.localCheckpoint())
+    first, revision, *_ = _deliveries(spark)
+    current_table.merge_lines(first, f"{scratch}/current")
+    assert len(stored) == 0
+    current_table.merge_lines(revision, f"{scratch}/current")
+    assert len(stored) == 1
+    assert _rows(SR.stored_current(spark, f"{scratch}/current")) == _rows(R.current_readings(first.unionByName(revision)))
+
+
 def test_totals_stream_replaces_revised_values(spark, scratch):
     files = _deliveries(spark)
     landing = f"{scratch}/landing"
