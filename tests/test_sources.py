@@ -72,6 +72,33 @@ def test_other_partitions_stay(spark, scratch):
     assert {tuple(r) for r in got} == {(1, 2020), (20, 2021), (30, None)}
 
 
+def test_each_request_csv_is_one_whole_file(spark, scratch):
+    """However the forecasts are dealt out, a request's lines are not spread over files."""
+    spark.range(40).selectExpr(
+        "id as request_id", "'A' as district_code", "explode(sequence(0, 23)) as k").selectExpr(
+        "request_id", "district_code", "add_months(date'2025-01-01', k) as date", "k + 0.5D as m1").write.parquet(
+        f"{scratch}/wide")
+    spark.range(40).selectExpr("id as request_id", "'A' as district_code", "array('m1') as known_models",
+                               "'ok' as status").write.parquet(f"{scratch}/resolved")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        write_request_csvs(spark.read.parquet(f"{scratch}/wide"), spark.read.parquet(f"{scratch}/resolved"),
+                           f"{scratch}/out")
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    files = glob.glob(f"{scratch}/out/*/*/*.csv")
+    assert len(files) == 40
+    for file in files:
+        lines = open(file).read().splitlines()
+        assert lines[:2] == ["Date,m1", "2025-01-01,0.5"] and len(lines) == 25
+        assert lines[1:] == sorted(lines[1:])
+
+
 def test_request_csvs_follow_request_order(spark, scratch):
     wide = spark.createDataFrame(
         [(1, "A", dt.date(2025, 2, 1), 1.0, 2.0), (1, "A", dt.date(2025, 1, 1), 3.0, 4.0),
