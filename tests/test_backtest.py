@@ -4,6 +4,7 @@ runs spread around the plain forecast."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 
 import pytest
@@ -14,6 +15,7 @@ from panelcast.operators import forecast as FC
 from panelcast.operators import readings as R
 from panelcast.operators import summaries as S
 from panelcast.operators.backtest import replay_quality, scored_replays
+from panelcast.operators.noisy_runs import uniforms
 from tests.helpers import feed, scorers
 
 MODELS = [("m1", ["rfh_lag1", "rfh_roll3", "sin_month", "time_idx"], [0.5, 0.3, 2.0, 0.01], 1.0),
@@ -94,3 +96,11 @@ def test_bands_are_ranks_of_noisy_runs(spark):
         band = bands[r.district_code, r.model, r.date]
         assert len(r.y) == 100 and r.y[0] < r.y[-1]
         assert (band.p10, band.p50, band.p90) == pytest.approx((r.y[9], r.y[49], r.y[89]), rel=1e-12)
+
+
+@pytest.mark.parametrize("name", ["D1|m1", "Кума|m1", "D" * 60 + "|m1"])
+def test_noise_of_many_runs_is_that_of_single_ones(name):
+    found = uniforms(name, 100, 12)
+    for run, month, draw in [(1, 1, 0), (9, 12, 2), (10, 9, 1), (100, 10, 0)]:
+        text = f"{run}|{name}|{month}|{draw}".encode()
+        assert found[run - 1, month - 1, draw] == (int(hashlib.md5(text).hexdigest()[:8], 16) + 0.5) / 2**32
