@@ -10,13 +10,16 @@ the list of features.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as FT
 from panelcast.operators.forecast import score_rows, scorer_terms
-from panelcast.session import checkpointed
+from panelcast.session import checkpointed, ship_package, stored
 
 PENALTY = 0.01
 LABEL = "rfh"
@@ -29,7 +32,7 @@ def split_rows(strict: DataFrame) -> DataFrame:
     """Causal feature rows of readings that aren't negative, with ``is_test`` for each
     district's latest fifth."""
     causal = FT.causal_feature_table(strict.filter(F.col(LABEL) >= 0), keep_counts=True)
-    return checkpointed(FT.chronological_split(causal, first_position=FT.FIRST_CAUSAL_POSITION))
+    return stored(FT.chronological_split(causal, first_position=FT.FIRST_CAUSAL_POSITION))
 
 
 def group_moments(rows: DataFrame, features: list[str], by: list[str]) -> DataFrame:
@@ -43,6 +46,42 @@ def group_moments(rows: DataFrame, features: list[str], by: list[str]) -> DataFr
                   for a, b in pairs)).alias("products"))
 
 
+def _merged(parts: Iterable[tuple], count: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The moments of all rows from those of parts: number, means, centred products."""
+    n, means, products = 0, np.zeros(count), np.zeros((count, count))
+    for more, their_means, their_products in parts:
+        apart = np.asarray(their_means) - means
+        products += np.reshape(their_products, (count, count)) + np.outer(apart, apart) * (n * more / (n + more))
+        means += apart * (more / (n + more))
+        n += more
+    return n, means, products
+
+
+def overall_moments(rows: DataFrame, features: list[str]) -> DataFrame:
+    """:func:`group_moments` of all rows as one group, from matrix products of each task's
+    rows; none of the columns may hold nulls."""
+    spark, names = rows.sparkSession, [*features, LABEL]
+    ship_package(spark)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[tuple]:
+            for batch in batches:
+                if batch.num_rows:
+                    x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                    means = x.mean(axis=0)
+                    yield len(x), means, (x - means).T @ (x - means)
+        n, means, products = _merged(parts(), len(names))
+        if n:
+            yield pa.RecordBatch.from_pylist([{"n": n, "means": means.tolist(), "products": products.ravel().tolist()}])
+
+    schema = "n bigint, means array<double>, products array<double>"
+    # one short row for each task
+    found = rows.select(*(F.col(c).cast("double") for c in names)).mapInArrow(moments, schema).collect()
+    n, means, products = _merged(found, len(names))
+    upper = products[np.triu_indices(len(names))]
+    return spark.createDataFrame([(n, means.tolist() if n else [None] * len(names), upper.tolist())], schema)
+
+
 def within_groups(moments: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Mean products of ``count`` features with each other and with the label, over all
     groups; zeros without rows."""
@@ -77,7 +116,7 @@ def district_aware_model(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     train = rows.filter("not is_test")
     known = checkpointed(group_moments(train, SHARED_FEATURES, [FT.KEY]))
-    every = checkpointed(group_moments(train, SHARED_FEATURES, []))
+    every = overall_moments(train, SHARED_FEATURES)
     aware, plain = (solve(*within_groups(m, len(SHARED_FEATURES))) for m in (known, every))
     plain_offset = every.select(offset(plain).alias("_o")).first()["_o"]
     model = known.select(FT.KEY, F.col("n").alias("train_rows"), offset(aware).alias("offset"),
@@ -103,7 +142,7 @@ def refit_scorers(rows: DataFrame, scorers: DataFrame) -> DataFrame:
     weight 0.  No rows if there is nothing to train on.
     """
     spark, names = rows.sparkSession, FT.FORECAST_FEATURES
-    every = checkpointed(group_moments(rows.filter("not is_test"), names, []))
+    every = overall_moments(rows.filter("not is_test"), names)
     products, with_label = within_groups(every, len(names))
     means = every.first()["means"]
     fitted = []

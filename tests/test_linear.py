@@ -76,3 +76,13 @@ def test_test_rows_change_no_weight(spark):
     old = scorers(spark, [("one", ["rfh_lag1", "month_avg_rfh"], [0.5, 3.0], 2.0)])
     first, second = (LM.refit_scorers(split(spark, factor), old).first() for factor in (1.0, 3.0))
     assert first.weights == pytest.approx(second.weights, rel=1e-12)
+
+
+def test_moments_of_all_rows_are_those_of_one_group(spark):
+    columns = ["id * 0.5D as a", "1000000D + id % 7 as b", "cast(id % 3 as int) as c", "sin(id) as rfh"]
+    rows = spark.range(0, 500, 1, 7).selectExpr(*columns)
+    found = LM.overall_moments(rows, ["a", "b", "c"]).first()
+    wanted = LM.group_moments(rows, ["a", "b", "c"], []).first()
+    assert found.n == wanted.n == 500
+    assert found.means == pytest.approx(wanted.means) and found.products == pytest.approx(wanted.products, abs=1e-6)
+    assert LM.overall_moments(rows.filter("a < 0"), ["a", "b", "c"]).first().n == 0
