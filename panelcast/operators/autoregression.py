@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import let
+from panelcast.operators.ordering import range_partitions
 
 KEY = "district_code"
 
@@ -24,6 +25,17 @@ def monthly_means(strict: DataFrame) -> DataFrame:
             .agg(F.avg("rfh").alias("y")))
 
 
+def histories(series: DataFrame) -> DataFrame:
+    """One row per district with its ``months`` and their values ``y``, both in order.
+
+    The rows are small but take long to fit, so they are dealt out to as many tasks as
+    a shuffle has; adaptive execution would put them in one.
+    """
+    rows = series.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("month", "y"))).alias("_h"))
+    return rows.select(KEY, F.col("_h.month").alias("months"), F.col("_h.y").alias("y")).repartition(
+        range_partitions(series))
+
+
 def arima_110(series: DataFrame, horizon: int = 12, min_values: int = 3) -> DataFrame:
     """ARIMA(1,1,0) without constant per district, fitted by least squares.
 

@@ -88,3 +88,9 @@ def test_trends_equal_direct_computation(spark):
     for code in want:
         assert got[code] == pytest.approx(want[code], abs=1e-12)
     assert got["up"][3] > 2 and got["down"][3] < -2
+
+
+def test_pairs_of_years_are_not_made_rows(spark):
+    """Their number grows with the square of the years."""
+    trends = seasonal_trends(spark.createDataFrame([("A", month(t), 1.0) for t in range(30)], FIELDS))
+    assert "Generate" not in trends._jdf.queryExecution().executedPlan().toString()
