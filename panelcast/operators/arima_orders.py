@@ -1,6 +1,6 @@
 """The ARIMA or seasonal ARIMA order that fits each district's past best.
 
-A district's monthly series is short, so each district is one group, fitted with
+A district's monthly series is short, so each district is one row, fitted with
 NumPy: least squares in two stages, since the shocks that moving-average terms build
 on aren't observed.  A long autoregression estimates them first; each order is then
 a plain regression on earlier values and shocks, judged by the Bayesian information
@@ -9,6 +9,7 @@ criterion.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -16,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.autoregression import KEY, gap_free_monthly
-from panelcast.session import ship_package
+from panelcast.operators.autoregression import KEY, gap_free_monthly, histories
+from panelcast.session import checkpointed, ship_package
 
 SEASON = 12
 #: Lags of the autoregression that estimates the shocks.
@@ -79,16 +80,18 @@ def best_arima(series: DataFrame, horizon: int = 12) -> DataFrame:
     order (s, p, q) and yhat.
     """
     ship_package(series.sparkSession)
+    series = checkpointed(series)  # a row for each district and month, used several times
     enough = series.groupBy(KEY).count().filter(F.col("count") >= MIN_MONTHS).select(KEY)
     filled = gap_free_monthly(series.join(enough, KEY, "left_semi")).withColumn(
         "y", F.coalesce("y", F.lit(0.0)))
 
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("month")
-        (s, p, q), values = forecast_series(group["y"].to_numpy(float), horizon)
-        return pd.DataFrame({KEY: group[KEY].iloc[0], "h": np.arange(1, horizon + 1),
-                             "last": group["month"].iloc[-1], "s": s, "p": p, "q": q, "yhat": values})
+    def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for code, months, y in zip(part[KEY], part["months"], part["y"]):
+                (s, p, q), values = forecast_series(y, horizon)
+                yield pd.DataFrame({KEY: code, "h": np.arange(1, horizon + 1), "last": months[-1],
+                                    "s": s, "p": p, "q": q, "yhat": values})
 
-    found = filled.select(KEY, "month", "y").groupBy(KEY).applyInPandas(
+    found = histories(filled).mapInPandas(
         fit, f"{KEY} string, h int, last date, s int, p int, q int, yhat double")
     return found.select(KEY, "h", F.add_months("last", F.col("h")).alias("date"), "s", "p", "q", "yhat")

@@ -9,6 +9,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators.arima_orders import best_arima, best_order, forecast_series
 from panelcast.operators.trends import seasonal_trends
@@ -94,3 +95,10 @@ def test_pairs_of_years_are_not_made_rows(spark):
     """Their number grows with the square of the years."""
     trends = seasonal_trends(spark.createDataFrame([("A", month(t), 1.0) for t in range(30)], FIELDS))
     assert "Generate" not in trends._jdf.queryExecution().executedPlan().toString()
+
+
+def test_districts_are_fitted_in_several_tasks(spark):
+    rows = [(f"D{k}", month(t), float(t % 12)) for k in range(40) for t in range(121)]
+    fitted = best_arima(spark.createDataFrame(rows, FIELDS))
+    tasks = fitted.groupBy(F.spark_partition_id()).agg(F.count_distinct("district_code").alias("n")).collect()
+    assert len(tasks) > 1 and sum(t.n for t in tasks) == 40
