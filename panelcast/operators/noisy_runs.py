@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from panelcast.operators.month_paths import following, latest_values
+
 #: Rows that are computed together; each takes about 1 MB for 100 runs of 132 months.
 ROWS = 32
 
@@ -99,23 +101,9 @@ def _runs(rows: list[dict], runs: int, model_share: float, length: int) -> np.nd
         added[:, i] = np.sqrt(-2.0 * np.log(u[1])) * np.cos(2 * np.pi * u[2]) * r["noise_sd"]
     base, climate, weights = (np.array([r[c] for r in rows], float).T[..., None]
                               for c in ("base", "climate", "state_weights"))
-    # the latest values, oldest first, behind zeros where there are fewer
-    values = [np.repeat(v[:, None], runs, 1) for v in np.array(
-        [[0.0] * (length - len(r["last_values"])) + r["last_values"] for r in rows], float).T]
-    known = np.array([len(r["last_values"]) for r in rows])[:, None]
-    out = np.empty((len(rows), months, runs))
-    for k in range(months):
-        lag1 = values[-1]
-        lag2 = np.where(known > 1, values[-2], 0.0)
-        roll3 = np.where(known >= 3, (values[-3] + values[-2] + lag1) / 3, lag1)
-        roll6 = np.where(known >= length, sum(values) / length, roll3)
-        diff = np.where(known > 1, lag1 - lag2, 0.0)
-        p = base[k]
-        for w, value in zip(weights, (lag1, lag2, roll3, roll6, diff)):
-            p = p + w * value
-        out[:, k] = y = model_share * (p * varied[k] + added[k]) + climate[k]
-        values, known = [*values[1:], y], known + 1
-    return out
+    values, known = latest_values([r["last_values"] for r in rows], length)
+    return following(np.repeat(values[..., None], runs, 2), known[:, None], weights, base, climate, model_share,
+                     lambda k, p: p * varied[k] + added[k]).transpose(1, 0, 2)
 
 
 def ranked_runs(runs: int, ranks: list[int], model_share: float, length: int):

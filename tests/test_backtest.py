@@ -78,6 +78,21 @@ def test_replay_quality_by_lead_month(spark):
     assert (second.n, second.mae, second.r2) == (1, 1.0, None)
 
 
+def test_plain_forecasts_are_noisy_ones_without_noise(spark):
+    """Plain ones are computed many rows at a time."""
+    models = scorers(spark, MODELS).withColumns({"noise_sd": F.lit(0.0), "var_amp": F.lit(0.0)})
+    lacking = models.filter("model = 'm1'").withColumns({"model": F.lit("m3"), "intercept": F.lit(None).cast("double")})
+    jobs = FC.all_district_jobs(state(readings(spark)), models.union(lacking)).withColumn("noise_key", F.lit(1))
+    start, months = F.to_date(F.lit("2025-11-15")), F.when(F.col("district_code") == "A", 40).otherwise(3)
+    plain = FC.recursive_forecast(jobs, start, months)
+    assert "MapInArrow" in plain._jdf.queryExecution().executedPlan().toString()
+    got, want = ({tuple(r[:4]): r.yhat for r in rows.collect()} for rows in (
+        plain, FC.recursive_forecast(jobs, start, months, noise=True)))
+    assert set(got) == set(want) and len(got) == 3 * (40 + 3 + 3)
+    for key, value in want.items():
+        assert (value is None) == (key[1] == "m3") and got[key] == (value and pytest.approx(value, rel=1e-12))
+
+
 def test_bands_are_ranks_of_noisy_runs(spark):
     known = state(readings(spark))
     noisy = scorers(spark, MODELS[:1])
