@@ -223,3 +223,13 @@ def test_a_file_that_holds_no_boundaries_stops_the_load_by_name(spark, scratch,
             fh.write(content)
     with pytest.raises(Exception, match=f"wrong.geojson: .*{error}"):
         import_boundaries(spark, scratch, f"{scratch}/tables")
+
+
+def test_each_year_of_new_lines_is_one_file(spark, scratch):
+    lines = spark.range(400).select(F.col("id").alias("file_id"), F.lit(1).alias("line_no"),
+                                    (F.col("id") % 5).cast("int").alias("year")).repartition(8)
+    append_new_lines(lines, f"{scratch}/typed", partition_by=["year"])
+    append_new_lines(lines, f"{scratch}/typed", partition_by=["year"])
+    stored = spark.read.parquet(f"{scratch}/typed")
+    assert stored.count() == 400
+    assert stored.select("year", F.input_file_name()).distinct().count() == 5
