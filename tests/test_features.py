@@ -160,3 +160,10 @@ def test_align_features_fill_and_intersect(spark):
     assert filled.columns == wanted and tuple(filled.first()) == (2, 0, 1.0)
     kept = FT.align_features(df, wanted, "intersect")
     assert kept.columns == ["season_Summer", "RFH_LAG1"]
+
+
+def test_inclusive_features_stay_dealt_out(spark):
+    rows = [(d, code, str(i)) for code in "ABCDEFGH" for i, d in enumerate(_dekads(80))]
+    table = FT.inclusive_feature_table(_strict(spark, rows))
+    assert table.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert table.count() == 8 * 75
