@@ -167,3 +167,11 @@ def test_inclusive_features_stay_dealt_out(spark):
     table = FT.inclusive_feature_table(_strict(spark, rows))
     assert table.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert table.count() == 8 * 75
+
+
+def test_split_features_stay_dealt_out(spark):
+    rows = [(d, code, str(i)) for code in "ABCDEFGH" for i, d in enumerate(_dekads(80))]
+    features = FT.inclusive_feature_table(_strict(spark, rows), keep_position=True)
+    split = FT.chronological_split(features, first_position=FT.FIRST_INCLUSIVE_POSITION)
+    assert split.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert split.filter("is_test").count() == 8 * 15
