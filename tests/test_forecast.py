@@ -7,8 +7,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from panelcast.operators import features as FT
 from panelcast.operators import forecast as FC
-from tests.helpers import districts, scorers, square
+from panelcast.operators import readings as R
+from tests.helpers import districts, feed, scorers, square
 
 MONTHS12 = [0.0] * 12
 
@@ -130,3 +132,21 @@ def test_district_forecast_is_independent_of_others(spark):
     together = FC.forecast_all_districts(st, sc)
     alone = FC.forecast_all_districts(st.filter("district_code = 'A'"), sc)
     assert rows(together) == rows(alone) and len(rows(alone)) == 132
+
+
+def _readings_shuffled(df):
+    """How often the finished plan of ``df`` shuffles the readings by district and year."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    return sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan.splitlines())
+
+
+def test_scoring_held_out_rows_shuffles_readings_once(spark):
+    rows = [(f"{2000 + t // 12}-{t % 12 + 1:02d}-01", code, str(t)) for code in "AB" for t in range(60)]
+    causal = FT.causal_feature_table(R.clean_strict(R.current_readings(feed(spark, rows))), keep_counts=True)
+    some = scorers(spark, [("one", ["rfh_lag1"], [1.0], 1.0), ("none", [], [], 7.0)])
+    scored = FC.score_holdout(causal, some)
+    assert _readings_shuffled(scored) == 1
+    assert {(r.model, r.predicted - r.actual) for r in scored.filter("model = 'one'").collect()} == {("one", 0.0)}
+    assert scored.count() == 2 * 2 * 12
+    assert FC.score_holdout(causal, some.limit(0)).count() == 0
