@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from panelcast.functions.metrics import quality_metrics
 from panelcast.operators import features as FT
 from panelcast.operators import forecast as FC
 from panelcast.operators import readings as R
@@ -150,3 +151,12 @@ def test_scoring_held_out_rows_shuffles_readings_once(spark):
     assert {(r.model, r.predicted - r.actual) for r in scored.filter("model = 'one'").collect()} == {("one", 0.0)}
     assert scored.count() == 2 * 2 * 12
     assert FC.score_holdout(causal, some.limit(0)).count() == 0
+
+
+def test_metrics_of_scorers_shuffle_readings_once(spark):
+    rows = [(f"{2000 + t // 12}-{t % 12 + 1:02d}-01", code, str(t)) for code in "AB" for t in range(60)]
+    causal = FT.causal_feature_table(R.clean_strict(R.current_readings(feed(spark, rows))), keep_counts=True)
+    scored = FC.score_holdout(causal, scorers(spark, [("one", ["rfh_lag1"], [1.0], 0.0)]))
+    quality = scored.groupBy("model").agg(*quality_metrics())
+    assert _readings_shuffled(quality) == 1
+    assert [(r.n, r.mae) for r in quality.collect()] == [(24, 1.0)]
