@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as FT
@@ -28,11 +28,12 @@ SHARED_FEATURES = ["rfh_lag1", "sin_month", "cos_month", "season_monsoon", "seas
                    "season_summer", "season_winter"]
 
 
-def split_rows(strict: DataFrame) -> DataFrame:
+def split_rows(strict: DataFrame, features: list[str] = FT.FORECAST_FEATURES) -> DataFrame:
     """Causal feature rows of readings that aren't negative, with ``is_test`` for each
-    district's latest fifth."""
+    district's latest fifth.  Only the ``features`` asked for are computed."""
     causal = FT.causal_feature_table(strict.filter(F.col(LABEL) >= 0), keep_counts=True)
-    return stored(FT.chronological_split(causal, first_position=FT.FIRST_CAUSAL_POSITION))
+    split = FT.chronological_split(causal, first_position=FT.FIRST_CAUSAL_POSITION)
+    return stored(split.select(FT.KEY, *features, LABEL, "is_test"))
 
 
 def group_moments(rows: DataFrame, features: list[str], by: list[str]) -> DataFrame:
@@ -57,6 +58,40 @@ def _merged(parts: Iterable[tuple], count: int) -> tuple[int, np.ndarray, np.nda
     return n, means, products
 
 
+def _square(upper: np.ndarray, count: int) -> np.ndarray:
+    """The symmetric matrix with this upper triangle."""
+    out = np.zeros((count, count))
+    out[np.triu_indices(count)] = upper
+    return np.triu(out) + np.triu(out, 1).T
+
+
+MOMENTS = "n bigint, means array<double>, products array<double>"
+
+
+def _one_group(spark: SparkSession, parts: Iterable[tuple], count: int) -> DataFrame:
+    """One row of :func:`group_moments` from the moments of parts."""
+    n, means, products = _merged(parts, count)
+    upper = products[np.triu_indices(count)]
+    return spark.createDataFrame([(n, means.tolist() if n else [None] * count, upper.tolist())], MOMENTS)
+
+
+def joined_moments(groups: DataFrame, count: int) -> DataFrame:
+    """:func:`group_moments` of ``count`` features over all rows as one group, from those of
+    the groups."""
+    ship_package(groups.sparkSession)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        n, means, products = _merged(
+            ((r["n"], r["means"], _square(r["products"], count + 1)) for r in rows), count + 1)
+        if n:
+            yield pa.RecordBatch.from_pylist([{"n": n, "means": means.tolist(), "products": products.ravel().tolist()}])
+
+    # one short row for each task
+    found = groups.select("n", "means", "products").mapInArrow(merged, MOMENTS).collect()
+    return _one_group(groups.sparkSession, found, count + 1)
+
+
 def overall_moments(rows: DataFrame, features: list[str]) -> DataFrame:
     """:func:`group_moments` of all rows as one group, from matrix products of each task's
     rows; none of the columns may hold nulls."""
@@ -74,12 +109,9 @@ def overall_moments(rows: DataFrame, features: list[str]) -> DataFrame:
         if n:
             yield pa.RecordBatch.from_pylist([{"n": n, "means": means.tolist(), "products": products.ravel().tolist()}])
 
-    schema = "n bigint, means array<double>, products array<double>"
     # one short row for each task
-    found = rows.select(*(F.col(c).cast("double") for c in names)).mapInArrow(moments, schema).collect()
-    n, means, products = _merged(found, len(names))
-    upper = products[np.triu_indices(len(names))]
-    return spark.createDataFrame([(n, means.tolist() if n else [None] * len(names), upper.tolist())], schema)
+    found = rows.select(*(F.col(c).cast("double") for c in names)).mapInArrow(moments, MOMENTS).collect()
+    return _one_group(spark, found, len(names))
 
 
 def within_groups(moments: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +119,7 @@ def within_groups(moments: DataFrame, count: int) -> tuple[np.ndarray, np.ndarra
     groups; zeros without rows."""
     upper = np.triu_indices(count + 1)
     row = moments.agg(F.sum("n"), *(F.sum(F.col("products")[k]) for k in range(len(upper[0])))).first()
-    out = np.zeros((count + 1, count + 1))
-    if row[0]:
-        out[upper] = np.array(row[1:]) / row[0]
-    out = np.triu(out) + np.triu(out, 1).T
+    out = _square(np.array(row[1:]) / row[0] if row[0] else 0.0, count + 1)
     return out[:-1, :-1], out[:-1, -1]
 
 
@@ -116,7 +145,7 @@ def district_aware_model(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     train = rows.filter("not is_test")
     known = checkpointed(group_moments(train, SHARED_FEATURES, [FT.KEY]))
-    every = overall_moments(train, SHARED_FEATURES)
+    every = joined_moments(known, len(SHARED_FEATURES))
     aware, plain = (solve(*within_groups(m, len(SHARED_FEATURES))) for m in (known, every))
     plain_offset = every.select(offset(plain).alias("_o")).first()["_o"]
     model = known.select(FT.KEY, F.col("n").alias("train_rows"), offset(aware).alias("offset"),

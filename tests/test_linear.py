@@ -86,3 +86,17 @@ def test_moments_of_all_rows_are_those_of_one_group(spark):
     assert found.n == wanted.n == 500
     assert found.means == pytest.approx(wanted.means) and found.products == pytest.approx(wanted.products, abs=1e-6)
     assert LM.overall_moments(rows.filter("a < 0"), ["a", "b", "c"]).first().n == 0
+
+
+def test_moments_of_all_rows_follow_from_those_of_groups(spark):
+    rows = spark.range(0, 500, 1, 7).selectExpr("id % 11 as g", "id * 0.5D as a", "2000D + id % 7 as b", "sin(id) as rfh")
+    found = LM.joined_moments(LM.group_moments(rows, ["a", "b"], ["g"]), 2).first()
+    wanted = LM.group_moments(rows, ["a", "b"], []).first()
+    assert found.n == wanted.n == 500
+    assert found.means == pytest.approx(wanted.means) and found.products == pytest.approx(wanted.products, abs=1e-6)
+    assert LM.joined_moments(LM.group_moments(rows.filter("a < 0"), ["a", "b"], ["g"]), 2).first().n == 0
+
+
+def test_district_aware_model_reads_its_rows_once_for_both_models(spark, monkeypatch):
+    monkeypatch.setattr(LM, "overall_moments", None)  # a second pass over all rows
+    assert LM.district_aware_model(split(spark))[1].count() == 3
