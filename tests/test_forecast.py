@@ -138,7 +138,7 @@ def test_district_forecast_is_independent_of_others(spark):
 def _readings_shuffled(df):
     """How often the finished plan of ``df`` shuffles the readings by district and year."""
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
     return sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan.splitlines())
 
 
